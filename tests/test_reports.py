@@ -47,3 +47,26 @@ def test_report_matches_sql(spark, name, scale):
     columns, expected = duck_rows(duck(tables), reference_sql(name))
     assert result.columns == columns
     assert spark_rows(result) == expected
+
+
+from flowlens.plans import ingest  # noqa: E402
+
+INGEST_JOBS = {
+    "parse_flow_lines": ingest.parse_flow_lines,
+    "check_replay_headers": ingest.check_replay_headers,
+    "project_by_header": ingest.project_by_header,
+    "read_replay_csv": ingest.read_replay_csv,
+    "coerce_feature_values": ingest.coerce_feature_values,
+    "cap_flows": ingest.cap_flows,
+    "ingest_throughput": ingest.ingest_throughput,
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(INGEST_JOBS))
+def test_ingest_matches_sql(spark, name, scale):
+    tables = tables_dir(scale)
+    result = INGEST_JOBS[name](spark, tables)
+    columns, expected = duck_rows(duck(tables), reference_sql(name))
+    assert result.columns == columns
+    assert spark_rows(result) == expected
