@@ -25,7 +25,9 @@ def stream_path(path: str) -> str:
     The file source lists a folder; a table kept as a single parquet file is
     matched through a glob on its own name instead.
     """
-    return path if path.endswith("*") else path.rstrip("/") + "*"
+    if path.endswith("*") or "://" in path or os.path.isdir(path):
+        return path
+    return path.rstrip("/") + "*"
 
 
 def work_root(spark: SparkSession) -> str:
