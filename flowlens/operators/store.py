@@ -17,10 +17,14 @@ from flowlens.schema import STORE_KEY
 def distinct_seq(scored: DataFrame) -> DataFrame:
     """One row per `seq`: drops the copies a replayed batch wrote again.
 
-    Planned as a hash aggregate on `seq` with a map-side partial step, so
-    copies collapse before the shuffle and no key is hot.
+    Rows that share a `seq` are exact copies, so a distinct over the
+    selected columns (which include `seq`) keeps one of each. It plans as a
+    hash aggregate keyed on those columns with a map-side partial step; keys
+    are unique per flow, so no key is hot.
     """
-    return scored.dropDuplicates(["seq"])
+    if "seq" not in scored.columns:
+        raise ValueError("distinct_seq needs the seq column")
+    return scored.distinct()
 
 
 def latest_per_key(scored: DataFrame, key: list[str] | None = None, order: str = "seq") -> DataFrame:
