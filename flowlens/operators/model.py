@@ -132,14 +132,28 @@ def fit(train_rows: DataFrame, labels: list[str], seed: int = FOREST_SEED, num_t
     return FittedModel(PipelineModel([assembler(), model, to_name]), labels)
 
 
-def train(flows: DataFrame, seed: int = FOREST_SEED, num_trees: int = NUM_TREES) -> tuple[FittedModel, DataFrame]:
+def spread_by_key(rows: DataFrame, partitions: int, key: str = "flow_uid") -> DataFrame:
+    """Hash-partition rows on their key and order each partition by it.
+
+    The forest's bootstrap draws depend on which rows share a partition and
+    in what order, so a layout fixed by the key alone makes a fit with the
+    same seed repeatable however the input files were split; it also spreads
+    a training set stored in few large files over every core.
+    """
+    return rows.repartition(int(partitions), key).sortWithinPartitions(key)
+
+
+def train(
+    flows: DataFrame, seed: int = FOREST_SEED, num_trees: int = NUM_TREES, partitions: int | None = None
+) -> tuple[FittedModel, DataFrame]:
     """Index labels over all labelled rows, split, fit on the training side.
 
     Returns the model and the labelled rows with `is_test`.
     """
     labels = ordered_labels(flows)
     rows = prepared(flows, labels).withColumn("is_test", is_test())
-    model = fit(rows.where(~F.col("is_test")), labels, seed, num_trees)
+    parts = partitions or flows.sparkSession.sparkContext.defaultParallelism
+    model = fit(spread_by_key(rows.where(~F.col("is_test")), parts), labels, seed, num_trees)
     return model, rows
 
 
