@@ -5,11 +5,13 @@ Each function takes (spark, tables_dir) and returns the report DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.operators import accuracy, store, traffic
-from flowlens.sources.tables import read_table
+from flowlens.sources.tables import read_table, run_folder
 
 
 def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +80,14 @@ def top_class_predicted_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store.stored_predictions(_scored(spark, tables_dir))
+    """Compact the scored-flows log into the keyed store table and read it back.
+
+    The store is rewritten whole from the log, so replaying a batch into the
+    log (identical rows, same seq) leaves the store unchanged.
+    """
+    path = os.path.join(run_folder(spark, "prediction-store"), "store")
+    store.stored_predictions(_scored(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def overwritten_predictions_per_server(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,6 @@ WITH latest AS (
 ), r AS (
   SELECT address, slot, CAST(row_number() OVER (ORDER BY address) AS INTEGER) AS position FROM servers
 )
-SELECT u.series, u.t, u.batch_id, r.address, r.slot, r.position, u.rate,
+SELECT u.series, timezone('UTC', u.t) AS t, u.batch_id, r.address, r.slot, r.position, u.rate,
        CASE WHEN u.rate IS NULL THEN NULL ELSE (u.series = 'traffic' AND u.rate > 300) END AS is_hot
 FROM u JOIN r ON r.slot = u.slot

@@ -6,5 +6,5 @@ u AS (
          unnest([a, b, c, d, e, f, g, h, i, j, k, l, m]) AS rate
   FROM s
 )
-SELECT u.series, u.t, u.batch_id, u.slot, r.address, u.rate
+SELECT u.series, timezone('UTC', u.t) AS t, u.batch_id, u.slot, r.address, u.rate
 FROM u LEFT JOIN servers r ON r.slot = u.slot

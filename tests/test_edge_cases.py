@@ -135,3 +135,19 @@ def test_replay_columns_by_name_with_crlf_and_missing_column(spark):
         assert row["label"] == "Bot" and row["ts_text"] == "02/03/2026 10:00:00"
     parsed = {(r["file_name"], r["line_no"]): (r["field_count"], r["header_count"]) for r in rl.parse_flow_lines(lines).collect()}
     assert parsed[("a.csv", 3)] == (1, 25) and parsed[("a.csv", 2)] == (2, 25)
+
+
+def test_store_is_unchanged_when_a_batch_is_replayed(spark, tmp_path):
+    from flowlens.plans import reports
+
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    rows = [(1, 1, "t", "s", "d", "x", 1.0), (2, 2, "t", "s", "d", "y", 2.0), (3, 2, "u", "s", "d", "y", 0.0)]
+    scored_df(spark, rows).write.parquet(str(folder / "scored_flows.parquet"))
+    once = sorted(reports.latest_predictions(spark, str(folder)).collect())
+    replayed = tmp_path / "replayed"
+    replayed.mkdir()
+    scored_df(spark, rows + [r for r in rows if r[1] == 2]).write.parquet(str(replayed / "scored_flows.parquet"))
+    twice = sorted(reports.latest_predictions(spark, str(replayed)).collect())
+    assert once == twice
+    assert [(r["ts_text"], r["seq"]) for r in once] == [("t", 2), ("u", 3)]
