@@ -201,3 +201,62 @@ def read_distinct_sources(spark: SparkSession, path: str) -> DataFrame:
     return latest_by_batch(table, ["window_start", "destination"]).select(
         "window_start", "destination", "messages", "sources"
     )
+
+
+def start_accuracy_snapshots(
+    scored: DataFrame,
+    classes: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    k: int = 6,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """After every micro-batch, write the running accuracy of the k largest labels and their sum.
+
+    The running per-label counts are streaming state (one row per label);
+    each micro-batch ranks them and writes k + 1 rows under its own batch id,
+    so a replayed batch rewrites only its own snapshot.
+    """
+    from pyspark.sql import Window
+
+    from flowlens.functions.text import format_percent
+
+    rows = with_predicted_label(distinct_scored(scored).select("seq", "label", "prediction", "written_at"), classes)
+    running = running_class_accuracy(rows)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        order = Window.orderBy(F.col("total").desc(), F.col("label").asc())
+        top = batch.orderBy(F.col("total").desc(), F.col("label").asc()).limit(k).withColumn(
+            "rank", F.row_number().over(order).cast("int")
+        )
+        overall = top.agg(
+            F.lit(k + 1).cast("int").alias("rank"),
+            F.lit(None).cast("string").alias("label"),
+            F.coalesce(F.sum("correct"), F.lit(0)).cast("long").alias("correct"),
+            F.coalesce(F.sum("total"), F.lit(0)).cast("long").alias("total"),
+        )
+        snapshot = top.select("rank", "label", "correct", "total").unionByName(overall)
+        overwrite_batch(snapshot.withColumn("accuracy", format_percent(F.col("correct"), F.col("total"))), out_path, batch_id)
+
+    return _start(running, "complete", write, checkpoint, trigger)
+
+
+def progress_table(spark: SparkSession, query: StreamingQuery) -> DataFrame:
+    """Recent micro-batches of a query: rows read, input and processing rates, duration.
+
+    Read from the query's progress reports (small driver-side metadata), the
+    live counterpart of the per-window throughput table.
+    """
+    rows = [
+        (
+            int(p["batchId"]),
+            int(p.get("numInputRows", 0)),
+            float(p.get("inputRowsPerSecond") or 0.0),
+            float(p.get("processedRowsPerSecond") or 0.0),
+            int((p.get("durationMs") or {}).get("triggerExecution", 0)),
+        )
+        for p in query.recentProgress
+    ]
+    return spark.createDataFrame(
+        rows, "batch_id long, rows_read long, input_per_second double, processed_per_second double, duration_ms long"
+    )

@@ -78,3 +78,25 @@ def test_distinct_sources_within_error(spark):
     assert (merged["_merge"] == "both").all()
     assert (merged["messages_x"] == merged["messages_y"]).all()
     assert ((merged["sources"] - merged["exact"]).abs() <= 0.05 * merged["exact"]).all()
+
+
+def test_streaming_accuracy_snapshot_matches_running_totals(spark, tmp_path):
+    from flowlens.streaming import metrics
+
+    tables = tables_dir("sf0.01")
+    stream = metrics.scored_stream(spark, f"{tables}/scored_flows.parquet")
+    classes = spark.read.parquet(f"{tables}/traffic_classes.parquet")
+    out = str(tmp_path / "snap")
+    query = metrics.start_accuracy_snapshots(stream, classes, out, str(tmp_path / "ck"), trigger={"availableNow": True})
+    query.awaitTermination()
+    progress = metrics.progress_table(spark, query).collect()
+    assert sum(p["rows_read"] for p in progress) == spark.read.parquet(f"{tables}/scored_flows.parquet").count()
+    snap = spark.read.parquet(out)
+    last = snap.where(F.col("batch_id") == snap.agg(F.max("batch_id")).collect()[0][0]).toPandas()
+    running = streams.running_class_accuracy(spark, tables).toPandas()
+    top = running.sort_values(["total", "label"], ascending=[False, True]).head(6)
+    ranked = last[last["rank"] <= 6].sort_values("rank")
+    assert ranked["label"].tolist() == top["label"].tolist()
+    assert ranked["correct"].tolist() == top["correct"].tolist()
+    overall = last[last["rank"] == 7].iloc[0]
+    assert overall["total"] == top["total"].sum() and overall["correct"] == top["correct"].sum()
