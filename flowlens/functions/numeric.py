@@ -17,7 +17,8 @@ PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _finite_or_zero(value: Column) -> Column:
-    return F.when(value.isNull() | F.isnan(value) | (F.abs(value) == F.lit(float("inf"))), F.lit(0.0).cast("float")).otherwise(value)
+    # NaN, infinities and null all fail the comparison and fall through to 0.
+    return F.when(F.abs(value) < F.lit(float("inf")), value).otherwise(F.lit(0.0).cast("float"))
 
 
 def is_plain_decimal(text: Column) -> Column:

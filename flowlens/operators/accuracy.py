@@ -260,3 +260,13 @@ def running_class_accuracy(rows: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("total"), F.count_if(is_correct()).alias("correct"))
         .select("label", "correct", "total", format_percent(F.col("correct"), F.col("total")).alias("accuracy"))
     )
+
+
+def confusion_counts(scored: DataFrame, classes: DataFrame) -> DataFrame:
+    """Distinct scored rows per (true label, predicted class name): the confusion table.
+
+    Null labels and unknown predicted ids form their own groups, so the
+    counts add up to every scored row.
+    """
+    rows = with_predicted_label(distinct_seq(scored.select("seq", "label", "prediction")), classes)
+    return rows.groupBy("label", "predicted_label").agg(F.count(F.lit(1)).alias("flows"))

@@ -294,3 +294,22 @@ def late_arrivals_per_server(decoded: DataFrame, delay_seconds: float = 10.0) ->
         F.max(lag).alias("max_lag_seconds"),
     )
 
+
+
+def attack_family_rates(scored: DataFrame, classes: DataFrame, seconds: int = 60) -> DataFrame:
+    """Predicted attacks per window, destination and attack family, with per-second rates.
+
+    The family comes from the class dictionary; an id it does not hold is
+    reported under a null family. Rows whose time does not parse are left out.
+    """
+    names = classes.select(F.col("class_id").alias("_class_id"), "family")
+    rows = _flows_for_windows(scored).where(is_attack())
+    per_id = rows.groupBy(_window(seconds).alias("w"), "destination", "prediction").agg(
+        F.count(F.lit(1)).alias("attacks")
+    )
+    named = per_id.join(names, per_id["prediction"] == names["_class_id"], "left")
+    return (
+        named.groupBy(F.col("w.start").alias("window_start"), "destination", "family")
+        .agg(F.sum("attacks").cast("long").alias("attacks"))
+        .withColumn("attack_rate", F.col("attacks") / F.lit(float(seconds)))
+    )

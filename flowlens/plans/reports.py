@@ -169,3 +169,11 @@ def rate_snapshots_with_roster(spark: SparkSession, tables_dir: str) -> DataFram
         "window_start", "window_end", F.col("address").alias("destination"), "traffic", "attacks", "traffic_rate", "attack_rate"
     )
     return seen.unionByName(unseen)
+
+
+def confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accuracy.confusion_counts(_scored(spark, tables_dir), _classes(spark, tables_dir))
+
+
+def attack_family_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.attack_family_rates(_scored(spark, tables_dir), _classes(spark, tables_dir))

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowlens.operators.model import FittedModel
-from flowlens.schema import INTAKE_PER_PARTITION, MESSAGE_KEY, MESSAGES_SCHEMA
-from flowlens.sources.messages import decode_valid, reject_invalid, with_parsed
+from flowlens.schema import INTAKE_PER_PARTITION, MESSAGES_SCHEMA
+from flowlens.sources.messages import decode_valid, distinct_messages, reject_invalid, with_parsed
 from flowlens.sources.sinks import overwrite_batch, read_batches
 from flowlens.sources.tables import stream_path
 
@@ -66,9 +66,13 @@ def kafka_message_stream(
     )
 
 
-def score_batch(batch: DataFrame, model: FittedModel) -> tuple[DataFrame, DataFrame]:
-    """Split one batch of raw messages into scored rows and rejected messages."""
-    parsed = with_parsed(batch.dropDuplicates(MESSAGE_KEY).select("msg_partition", "msg_offset", "arrival_time", "value"))
+def parse_batch(batch: DataFrame) -> DataFrame:
+    """One batch of raw messages, copies dropped, with the decoded struct and validity flag."""
+    return with_parsed(distinct_messages(batch.select("msg_partition", "msg_offset", "arrival_time", "value")))
+
+
+def score_batch(parsed: DataFrame, model: FittedModel) -> tuple[DataFrame, DataFrame]:
+    """Split a parsed batch into scored rows and rejected messages."""
     scored = model.score(decode_valid(parsed)).select(*PREDICTION_COLUMNS)
     return scored, reject_invalid(parsed)
 
@@ -90,18 +94,19 @@ def start_scoring(
     model = FittedModel.load(model_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        rows_read = batch.count()
+        if rows_read == 0:
+            return
+        # Parsed once and kept for both outputs; a lost block is recomputed from the batch's offsets.
+        parsed = parse_batch(batch).persist()
         try:
-            rows_read = batch.count()
-            if rows_read == 0:
-                return
-            scored, rejected = score_batch(batch, model)
+            scored, rejected = score_batch(parsed, model)
             overwrite_batch(scored, predictions_path, batch_id)
             overwrite_batch(rejected, rejects_path, batch_id)
             stats = batch.sparkSession.createDataFrame([(int(rows_read),)], "rows_read long")
             overwrite_batch(stats, stats_path, batch_id)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     return (
         messages.writeStream.foreachBatch(process)

@@ -36,6 +36,8 @@ REPORT_JOBS = {
     "unpivot_server_rates": reports.unpivot_server_rates,
     "latest_rate_snapshot": reports.latest_rate_snapshot,
     "server_rates_report": reports.server_rates_report,
+    "confusion_counts": reports.confusion_counts,
+    "attack_family_rates": reports.attack_family_rates,
 }
 
 
