@@ -123,10 +123,15 @@ def complete_windows(scored: DataFrame, seconds: int = RATE_WINDOW_SECONDS, serv
 def server_positions(scored: DataFrame) -> DataFrame:
     """Distinct destinations numbered from 1 in byte-wise text order, as the reports list them.
 
-    The window runs over the distinct destinations only, a roster-sized set.
+    Positions come from range partitions with per-partition offsets, so the
+    distinct set never has to fit one task.
     """
+    from flowlens.operators.ranking import global_positions
+
     destinations = scored.select("destination").distinct()
-    return destinations.withColumn("position", F.row_number().over(Window.orderBy("destination")).cast("int"))
+    return global_positions(destinations, ["destination"]).select(
+        "destination", F.col("position").cast("int").alias("position")
+    )
 
 
 def top_attacking_sources(scored: DataFrame, k: int = 10) -> DataFrame:

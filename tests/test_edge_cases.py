@@ -151,3 +151,12 @@ def test_store_is_unchanged_when_a_batch_is_replayed(spark, tmp_path):
     twice = sorted(reports.latest_predictions(spark, str(replayed)).collect())
     assert once == twice
     assert [(r["ts_text"], r["seq"]) for r in once] == [("t", 2), ("u", 3)]
+
+
+def test_global_positions_match_a_sort(spark):
+    from flowlens.operators.ranking import global_positions
+
+    df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"), (F.col("id") % 3).alias("g"))
+    got = global_positions(df, ["g", "k"], partitions=7).select("g", "k", "position").collect()
+    expected = sorted((r["g"], r["k"]) for r in df.collect())
+    assert sorted((r["position"], r["g"], r["k"]) for r in got) == [(i + 1, g, k) for i, (g, k) in enumerate(expected)]
