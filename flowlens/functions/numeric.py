@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def _finite_or_zero(value: Column) -> Column:
+def finite_or_zero(value: Column) -> Column:
+    """The value when finite; NaN, infinities and null become 0."""
     # NaN, infinities and null all fail the comparison and fall through to 0.
     return F.when(F.abs(value) < F.lit(float("inf")), value).otherwise(F.lit(0.0).cast("float"))
 
@@ -35,9 +36,9 @@ def coerce_float_text(text: Column) -> Column:
     """
     trimmed = F.trim(text)
     parsed = F.when(trimmed.rlike(PLAIN_DECIMAL), trimmed.try_cast("float"))
-    return _finite_or_zero(parsed).cast("float")
+    return finite_or_zero(parsed).cast("float")
 
 
 def clean_float(value: Column) -> Column:
     """A numeric column as a 32-bit float, with null, NaN and infinities as 0."""
-    return _finite_or_zero(value.cast("float")).cast("float")
+    return finite_or_zero(value.cast("float")).cast("float")

@@ -16,7 +16,7 @@ from flowlens.operators.accuracy import running_class_accuracy, with_predicted_l
 from flowlens.operators.traffic import is_attack
 from flowlens.schema import MESSAGE_KEY, PREDICTIONS_SCHEMA, RATE_WINDOW_SECONDS
 from flowlens.functions.timefmt import parse_event_time
-from flowlens.sources.messages import with_parsed
+from flowlens.sources.messages import text_field, with_parsed
 from flowlens.sources.sinks import latest_by_batch, overwrite_batch, read_batches
 from flowlens.sources.tables import stream_path
 
@@ -180,9 +180,9 @@ def start_distinct_sources(
         .dropDuplicatesWithinWatermark(MESSAGE_KEY)
     )
     rows = parsed.where(F.col("_valid")).select(
-        F.col("_msg")["Source"].alias("source"),
-        F.col("_msg")["Destination"].alias("destination"),
-        parse_event_time(F.col("_msg")["Timestamp"]).alias("event_time"),
+        text_field("Source").alias("source"),
+        text_field("Destination").alias("destination"),
+        parse_event_time(text_field("Timestamp")).alias("event_time"),
     ).where(F.col("event_time").isNotNull())
     counts = rows.groupBy(F.window("event_time", f"{int(seconds)} seconds").alias("w"), "destination").agg(
         F.count(F.lit(1)).alias("messages"), F.approx_count_distinct("source", rsd).alias("sources")

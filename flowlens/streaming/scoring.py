@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowlens.operators.model import FittedModel
-from flowlens.schema import INTAKE_PER_PARTITION, MESSAGES_SCHEMA
+from flowlens.schema import INTAKE_PER_PARTITION, MESSAGE_KEY, MESSAGES_SCHEMA
 from flowlens.sources.messages import decode_valid, distinct_messages, reject_invalid, with_parsed
 from flowlens.sources.sinks import overwrite_batch, read_batches
 from flowlens.sources.tables import stream_path
@@ -66,9 +66,18 @@ def kafka_message_stream(
     )
 
 
-def parse_batch(batch: DataFrame) -> DataFrame:
-    """One batch of raw messages, copies dropped, with the decoded struct and validity flag."""
-    return with_parsed(distinct_messages(batch.select("msg_partition", "msg_offset", "arrival_time", "value")))
+def parse_batch(batch: DataFrame, partitions: int | None = None) -> DataFrame:
+    """One batch of raw messages, copies dropped, with the decoded struct and validity flag.
+
+    A micro-batch is bounded by the intake cap, so it is spread over a fixed
+    number of tasks (default: the cluster's cores) by hashing the message key.
+    That one shuffle also groups copies for the distinct, and adaptive
+    execution does not merge it into a few partitions by byte size, which
+    would leave the CPU-heavy decoding and scoring to a few cores.
+    """
+    parts = partitions or batch.sparkSession.sparkContext.defaultParallelism
+    spread = batch.select("msg_partition", "msg_offset", "arrival_time", "value").repartition(int(parts), *MESSAGE_KEY)
+    return with_parsed(distinct_messages(spread))
 
 
 def score_batch(parsed: DataFrame, model: FittedModel) -> tuple[DataFrame, DataFrame]:
