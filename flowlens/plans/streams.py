@@ -55,6 +55,7 @@ def score_stream_into(
 
 
 def score_flow_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the flow-message table as a stream with the saved model; rejects and per-batch intake go to their own tables."""
     folder = run_folder(spark, "score-flow-stream")
     paths = score_stream_into(spark, tables_dir, table_path(tables_dir, "flow_messages"), folder)
     return scoring.read_predictions(spark, paths["predictions"]).select(*scoring.PREDICTION_COLUMNS)
@@ -72,6 +73,7 @@ def stream_bounded_intake(spark: SparkSession, tables_dir: str, per_partition: i
 
 
 def running_class_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running correct and total predictions per true class over the scored-flows log read as a stream."""
     folder = run_folder(spark, "running-accuracy")
     out = os.path.join(folder, "accuracy")
     stream = metrics.scored_stream(spark, table_path(tables_dir, "scored_flows"))
@@ -81,6 +83,7 @@ def running_class_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_server_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-server traffic and attack rates per one-second event-time window, final once the 10 s watermark passes."""
     folder = run_folder(spark, "stream-server-rates")
     out = os.path.join(folder, "rates")
     stream = metrics.scored_stream(spark, table_path(tables_dir, "scored_flows"))
@@ -95,6 +98,7 @@ def stream_server_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_server_rate_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per one-second window, counts and rates of every destination seen plus zero rows for unseen roster servers, kept current as rows arrive."""
     folder = run_folder(spark, "rate-snapshots")
     out = os.path.join(folder, "snapshots")
     stream = metrics.scored_stream(spark, table_path(tables_dir, "scored_flows"))
@@ -103,6 +107,7 @@ def publish_server_rate_snapshots(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def stream_distinct_sources_per_server(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per minute and destination on the message stream: exact message count and estimated distinct sources."""
     folder = run_folder(spark, "distinct-sources")
     out = os.path.join(folder, "sources")
     stream = scoring.message_stream(spark, table_path(tables_dir, "flow_messages"))

@@ -25,20 +25,24 @@ def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cast_training_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 21 training features as 32-bit floats, null and non-finite values as 0."""
     flows = _labelled(spark, tables_dir)
     return mdl.cast_features(flows).select("flow_uid", *mdl.FEATURE_COLUMNS, "label")
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned features packed into one array in model order."""
     flows = mdl.cast_features(_labelled(spark, tables_dir))
     return flows.select("flow_uid", mdl.feature_array().alias("features"))
 
 
 def index_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class ids: labels numbered by descending row count, ties by label text."""
     return mdl.label_index(_labelled(spark, tables_dir)).select("label", "flows", "label_index")
 
 
 def prepare_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model-ready rows: feature array and class id of every labelled flow."""
     flows = _labelled(spark, tables_dir)
     index = mdl.label_index(flows).select("label", F.col("label_index").alias("target"))
     rows = mdl.labelled_rows(flows).join(index, "label")
@@ -46,6 +50,7 @@ def prepare_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deterministic 75/25 split on a hash of flow_uid."""
     flows = _labelled(spark, tables_dir).where(F.col("label").isNotNull())
     return flows.select("flow_uid", mdl.is_test().alias("is_test"))
 
@@ -67,6 +72,7 @@ def saved_model(spark: SparkSession, tables_dir: str) -> str:
 
 
 def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the 100-tree forest on the training rows and describe it."""
     model, _, _ = _fit_and_save(spark, tables_dir)
     facts = mdl.describe_forest(model)
     return spark.createDataFrame(
@@ -81,11 +87,13 @@ def _test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out flows with the predicted class id and name."""
     model = mdl.FittedModel.load(saved_model(spark, tables_dir))
     return model.score(_test_rows(spark, tables_dir)).select("flow_uid", "label", "prediction", "predicted_label")
 
 
 def holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of held-out flows predicted correctly."""
     scored = score_flows(spark, tables_dir)
     return scored.agg(
         F.count(F.lit(1)).alias("test_rows"),
@@ -94,6 +102,7 @@ def holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def holdout_class_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-class recall on held-out flows with percent text."""
     scored = score_flows(spark, tables_dir)
     per_label = scored.groupBy("label").agg(
         F.count(F.lit(1)).alias("total"),
