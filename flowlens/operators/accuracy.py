@@ -8,7 +8,7 @@ hold names no class and is never correct.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.text import format_percent
@@ -139,56 +139,56 @@ def top_class_predicted_rows(scored: DataFrame, classes: DataFrame, k: int = TOP
 
 
 def _per_batch_label_counts(scored: DataFrame, classes: DataFrame) -> DataFrame:
-    rows = with_predicted_label(
-        distinct_seq(scored.select("seq", "batch_id", "label", "prediction")).where(F.col("label").isNotNull()),
-        classes,
-    )
+    """Total and correct rows per (batch, label) over distinct rows; null labels keep their batch listed."""
+    rows = with_predicted_label(distinct_seq(scored.select("seq", "batch_id", "label", "prediction")), classes)
     return rows.groupBy("batch_id", "label").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(is_correct()).alias("correct"),
     )
 
 
-def _batches(scored: DataFrame) -> DataFrame:
-    return scored.select("batch_id").distinct()
-
-
 def rank_slot_accuracy(scored: DataFrame, classes: DataFrame, k: int = TOP_K) -> DataFrame:
     """Cumulative accuracy by rank slot, as the live job's running counters kept it.
 
     In each batch the i-th largest total and the i-th largest correct count
     are added to slot i, so one slot may pair different classes; slot k+1
-    sums slots 1..k. Running sums run per slot in batch order, over one small
-    row per (batch, slot).
+    sums slots 1..k. The table is read once: every (batch, label) count
+    contributes its total to the slot of its total rank and its correct
+    count to the slot of its correct rank (and both to slot k+1 when the
+    rank is within k), plus zeros for every slot, and the contributions are
+    summed per (batch, slot). Running sums then run
+    per slot in batch order over one small row per (batch, slot).
     """
     counts = _per_batch_label_counts(scored, classes)
     by_batch = Window.partitionBy("batch_id")
-    totals = (
-        counts.withColumn("slot", F.row_number().over(by_batch.orderBy(F.col("total").desc(), F.col("label").asc())))
-        .where(F.col("slot") <= k)
-        .select("batch_id", "slot", F.col("total").alias("slot_total"))
-    )
-    corrects = (
-        counts.where(F.col("correct") > 0)
-        .withColumn("slot", F.row_number().over(by_batch.orderBy(F.col("correct").desc(), F.col("label").asc())))
-        .where(F.col("slot") <= k)
-        .select("batch_id", "slot", F.col("correct").alias("slot_correct"))
+    unlabelled = F.col("label").isNull()
+    no_correct = unlabelled | (F.col("correct") == 0)
+    ranked = counts.select(
+        "batch_id",
+        "label",
+        "total",
+        "correct",
+        F.row_number().over(by_batch.orderBy(unlabelled.asc(), F.col("total").desc(), F.col("label").asc())).alias("total_rank"),
+        F.row_number().over(by_batch.orderBy(no_correct.asc(), F.col("correct").desc(), F.col("label").asc())).alias("correct_rank"),
     )
-    grid = _batches(scored).select("batch_id", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("slot"))
-    slots = (
-        grid.join(totals, ["batch_id", "slot"], "left")
-        .join(corrects, ["batch_id", "slot"], "left")
-        .select(
-            "batch_id",
-            "slot",
-            F.coalesce("slot_correct", F.lit(0)).cast("long").alias("correct"),
-            F.coalesce("slot_total", F.lit(0)).cast("long").alias("total"),
-        )
+    zero = F.lit(0).cast("long")
+    counts_total = ~unlabelled & (F.col("total_rank") <= k)
+    counts_correct = ~no_correct & (F.col("correct_rank") <= k)
+
+    def part(when: Column, slot: Column, correct: Column, total: Column) -> Column:
+        return F.when(when, F.struct(slot.alias("slot"), correct.alias("c"), total.alias("t")))
+
+    parts = F.array(
+        part(counts_total, F.col("total_rank"), zero, F.col("total")),
+        part(counts_total, F.lit(k + 1), zero, F.col("total")),
+        part(counts_correct, F.col("correct_rank"), F.col("correct"), zero),
+        part(counts_correct, F.lit(k + 1), F.col("correct"), zero),
+        *[F.struct(F.lit(i).alias("slot"), zero.alias("c"), zero.alias("t")) for i in range(1, k + 2)],
     )
-    overall = slots.groupBy("batch_id").agg(
-        F.lit(k + 1).alias("slot"), F.sum("correct").alias("correct"), F.sum("total").alias("total")
+    contributions = ranked.select("batch_id", F.inline(F.filter(parts, lambda p: p.isNotNull())))
+    all_slots = contributions.groupBy("batch_id", "slot").agg(
+        F.sum("c").cast("long").alias("correct"), F.sum("t").cast("long").alias("total")
     )
-    all_slots = slots.unionByName(overall.select("batch_id", "slot", "correct", "total"))
     running = Window.partitionBy("slot").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return all_slots.select(
         "batch_id",
@@ -203,16 +203,23 @@ def accuracy_snapshots(
 ) -> DataFrame:
     """Cumulative per-label accuracy after every batch, for the k largest labels and their sum.
 
-    Each label is carried from the first batch it appears in; its running
-    totals are summed per label in batch order. The label list is small (the
-    class dictionary plus stray labels); it is broadcast only after its size
-    is checked, else the join is left to the planner.
+    The per-(batch, label) counts are computed once and pinned with a
+    checkpoint in the shared checkpoint folder, so the log is read once
+    although the counts feed three branches. Each label is carried from the
+    first batch it appears in; its running totals are summed per label in
+    batch order. The label list is small (the class dictionary plus stray
+    labels); it is broadcast only after its size is checked, else the join
+    is left to the planner.
     """
-    counts = _per_batch_label_counts(scored, classes)
+    from flowlens.sources.tables import work_root
+
+    work_root(scored.sparkSession)
+    all_counts = _per_batch_label_counts(scored, classes).checkpoint(eager=True)
+    counts = all_counts.where(F.col("label").isNotNull())
     first_seen = counts.groupBy("label").agg(F.min("batch_id").alias("first_batch"))
     n_labels = first_seen.count()
     labels_side = F.broadcast(first_seen) if n_labels <= broadcast_label_limit else first_seen
-    batches = _batches(scored)
+    batches = all_counts.select("batch_id").distinct()
     grid = batches.join(labels_side, batches["batch_id"] >= labels_side["first_batch"]).select("batch_id", "label")
     running = Window.partitionBy("label").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cumulative = (

@@ -53,18 +53,13 @@ def stored_predictions(scored: DataFrame) -> DataFrame:
 def overwritten_per_server(scored: DataFrame) -> DataFrame:
     """Per destination: rows the stream counted, rows the keyed store kept, and the gap.
 
-    Both sides are aggregated to one row per destination before they are
-    joined, so the join moves only a handful of rows.
+    One read of the log: distinct rows are counted per store key, then the
+    keys are counted per destination. Every key keeps exactly one stored
+    row, so stored rows are the number of keys and stream rows the sum of
+    rows per key.
     """
-    needed = scored.select("seq", *STORE_KEY)
-    stream_rows = distinct_seq(needed).groupBy("destination").agg(F.count(F.lit(1)).alias("stream_rows"))
-    stored_rows = latest_per_key(needed).groupBy("destination").agg(F.count(F.lit(1)).alias("stored_rows"))
-    return (
-        stream_rows.join(stored_rows, "destination", "full")
-        .select(
-            "destination",
-            F.coalesce("stream_rows", F.lit(0)).alias("stream_rows"),
-            F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"),
-        )
-        .withColumn("overwritten", F.col("stream_rows") - F.col("stored_rows"))
-    )
+    per_key = distinct_seq(scored.select("seq", *STORE_KEY)).groupBy(*STORE_KEY).agg(F.count(F.lit(1)).alias("n"))
+    return per_key.groupBy("destination").agg(
+        F.sum("n").cast("long").alias("stream_rows"),
+        F.count(F.lit(1)).alias("stored_rows"),
+    ).withColumn("overwritten", F.col("stream_rows") - F.col("stored_rows"))
