@@ -185,23 +185,29 @@ def roster_entries(servers: DataFrame) -> list[tuple[str, str]]:
 def roster_filled_rates(scored: DataFrame, servers: DataFrame, seconds: int = RATE_WINDOW_SECONDS) -> DataFrame:
     """One row per active window and roster server; servers without rows get zeros.
 
-    Each active window is spread over the roster by exploding the roster as
-    a literal array (a fixed, size-checked dimension), then the per-window
-    counts are attached by an equi-join on (window, address).
+    Window counts are tagged with the roster (a broadcast dimension join),
+    then gathered per window into a map holding only roster destinations, so
+    it never exceeds the roster's size. Each window is spread over the
+    roster by exploding the roster as a literal array (a fixed, size-checked
+    dimension) and looking each server up in that map. The log is read once.
     """
     counts = server_window_rates(scored, seconds)
-    roster = roster_entries(servers)
-    windows = counts.select("window_start", "window_end").distinct()
-    roster_array = F.array(*[F.struct(F.lit(a).alias("address"), F.lit(s).alias("slot")) for a, s in roster])
-    spread = windows.select("window_start", "window_end", F.inline(roster_array))
-    filled = spread.join(
-        counts.select("window_start", F.col("destination").alias("address"), "traffic", "attacks"),
-        ["window_start", "address"],
-        "left",
+    roster_rows = roster_entries(servers)
+    roster = servers.select(F.col("address").alias("destination"), F.lit(True).alias("_in_roster"))
+    tagged = counts.join(roster, "destination", "left")
+    entry = F.when(
+        F.col("_in_roster"),
+        F.struct(F.col("destination"), F.struct(F.col("traffic"), F.col("attacks"))),
     )
-    traffic = F.coalesce(F.col("traffic"), F.lit(0)).cast("long")
-    attacks = F.coalesce(F.col("attacks"), F.lit(0)).cast("long")
-    return filled.select(
+    per_window = tagged.groupBy("window_start", "window_end").agg(
+        F.map_from_entries(F.collect_list(entry)).alias("_seen")
+    )
+    roster_array = F.array(*[F.struct(F.lit(a).alias("address"), F.lit(s).alias("slot")) for a, s in roster_rows])
+    spread = per_window.select("window_start", "window_end", "_seen", F.inline(roster_array))
+    hit = F.element_at(F.col("_seen"), F.col("address"))
+    traffic = F.coalesce(hit["traffic"], F.lit(0)).cast("long")
+    attacks = F.coalesce(hit["attacks"], F.lit(0)).cast("long")
+    return spread.select(
         "window_start",
         "window_end",
         "address",

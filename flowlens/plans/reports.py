@@ -187,19 +187,6 @@ def server_rates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.server_rates_report(_snapshots(spark, tables_dir), _servers(spark, tables_dir))
 
 
-def rate_snapshots_with_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-window rates for every destination seen plus zero rows for unseen roster servers."""
-    scored = _scored(spark, tables_dir)
-    seen = traffic.server_window_rates(scored)
-    filled = traffic.roster_filled_rates(scored, _servers(spark, tables_dir))
-    unseen = filled.join(
-        seen.select("window_start", F.col("destination").alias("address")), ["window_start", "address"], "left_anti"
-    ).select(
-        "window_start", "window_end", F.col("address").alias("destination"), "traffic", "attacks", "traffic_rate", "attack_rate"
-    )
-    return seen.unionByName(unseen)
-
-
 def confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct scored flows per (true label, predicted class name)."""
     return accuracy.confusion_counts(_scored(spark, tables_dir), _classes(spark, tables_dir))
