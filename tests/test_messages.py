@@ -141,3 +141,30 @@ def test_cap_flows_takes_first_lines_in_order(spark):
         got = sorted((r["position"], r["file_name"], r["line_no"]) for r in cap_flows(lines, n).collect())
         order = sorted((f, l) for f, l, _ in rows if l > 0)
         assert got == [(i + 1, f, l) for i, (f, l) in enumerate(order)][:n]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_late_arrivals_match_python(spark, scale):
+    frame = messages_frame(scale)
+    expected = {}
+    for rec in frame.itertuples(index=False):
+        obj = py_object(rec.value)
+        if obj is None:
+            continue
+        dest = obj.get("Destination")
+        when = py_time(obj.get("Timestamp"))
+        arrived = pd.Timestamp(rec.arrival_time).tz_convert("UTC").tz_localize(None)
+        lag = None if when is None else (arrived - pd.Timestamp(when)).total_seconds()
+        n, unparsed, late, worst = expected.get(dest, (0, 0, 0, None))
+        expected[dest] = (
+            n + 1,
+            unparsed + (when is None),
+            late + (lag is not None and lag > 10),
+            worst if lag is None else (lag if worst is None else max(worst, lag)),
+        )
+    got = ingest.late_arrivals_per_server(spark, tables_dir(scale)).collect()
+    assert len(got) == len(expected)
+    for row in got:
+        n, unparsed, late, worst = expected[row["destination"]]
+        assert (row["messages"], row["unparsed"], row["late"]) == (n, unparsed, late)
+        assert row["max_lag_seconds"] == (None if worst is None else pytest.approx(worst, abs=1e-6))
