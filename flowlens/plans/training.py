@@ -118,8 +118,11 @@ def holdout_class_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit, save over any earlier model, load in a fresh read, and compare predictions row by row."""
-    model, _, path = _fit_and_save(spark, tables_dir)
+    """Save the fitted model over an earlier one, load it in a fresh read, and compare predictions row by row."""
+    model = mdl.FittedModel.load(saved_model(spark, tables_dir))
+    path = os.path.join(run_folder(spark, "model-copy"), "forest")
+    model.save(path)
+    model.save(path)
     loaded = mdl.FittedModel.load(path)
     before = model.score(_test_rows(spark, tables_dir)).select(
         "flow_uid", *mdl.FEATURE_COLUMNS, F.col("predicted_label").alias("before")
