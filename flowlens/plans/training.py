@@ -18,6 +18,7 @@ from flowlens.operators import model as mdl
 from flowlens.sources.tables import read_table, run_folder
 
 _saved_models: dict[str, str] = {}
+_fitted_models: dict[str, mdl.FittedModel] = {}
 
 
 def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,6 +61,7 @@ def _fit_and_save(spark: SparkSession, tables_dir: str) -> tuple[mdl.FittedModel
     path = os.path.join(run_folder(spark, "model"), "forest")
     model.save(path)
     _saved_models[tables_dir] = path
+    _fitted_models[tables_dir] = model
     return model, rows, path
 
 
@@ -118,8 +120,13 @@ def holdout_class_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save the fitted model over an earlier one, load it in a fresh read, and compare predictions row by row."""
-    model = mdl.FittedModel.load(saved_model(spark, tables_dir))
+    """Save the fitted model over an earlier copy, load it in a fresh read, and compare predictions row by row.
+
+    The forest fitted on these tables in this process is reused when there is one.
+    """
+    model = _fitted_models.get(tables_dir)
+    if model is None:
+        model, _, _ = _fit_and_save(spark, tables_dir)
     path = os.path.join(run_folder(spark, "model-copy"), "forest")
     model.save(path)
     model.save(path)
