@@ -88,9 +88,18 @@ def _test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flows.where(mdl.is_test())
 
 
+def fitted_model(spark: SparkSession, tables_dir: str) -> mdl.FittedModel:
+    """The forest fitted on these tables in this process, else the saved one, else a new fit."""
+    model = _fitted_models.get(tables_dir)
+    if model is None:
+        model = mdl.FittedModel.load(saved_model(spark, tables_dir))
+        _fitted_models[tables_dir] = model
+    return model
+
+
 def score_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out flows with the predicted class id and name."""
-    model = mdl.FittedModel.load(saved_model(spark, tables_dir))
+    model = fitted_model(spark, tables_dir)
     return model.score(_test_rows(spark, tables_dir)).select("flow_uid", "label", "prediction", "predicted_label")
 
 
