@@ -32,7 +32,8 @@ def python_value(token: str) -> float:
     text = token.strip(" ")
     if not PLAIN.fullmatch(text):
         return 0.0
-    value = np.float32(float(text)) if abs(float(text)) < 1e39 else np.float32("inf")
+    with np.errstate(over="ignore"):
+        value = np.float32(float(text)) if abs(float(text)) < 1e39 else np.float32("inf")
     return float(value) if np.isfinite(value) else 0.0
 
 
