@@ -8,7 +8,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowlens.operators import accuracy, store, traffic
 from flowlens.sources.tables import read_table, run_folder
