@@ -118,18 +118,23 @@ def start_rate_snapshots(
     checkpoint: str,
     seconds: int = RATE_WINDOW_SECONDS,
     trigger: dict | None = None,
+    lateness: str | None = None,
 ) -> StreamingQuery:
     """Per-window, per-destination counts kept up to date as rows arrive, however late.
 
     Update mode emits only the (window, destination) rows a batch changed;
     each batch writes them as its own partition, stamped with the window end.
     Readers take the newest row per key and add the roster's zero rows.
+    State holds one small row per (window, destination); with `lateness`
+    set, windows older than that behind the newest event are closed and
+    their state dropped, at the price of ignoring rows that arrive later.
     """
-    rows = (
-        distinct_scored(scored)
-        .withColumn("event_time", parse_event_time(F.col("ts_text")))
-        .where(F.col("event_time").isNotNull())
-    )
+    timed = scored.withColumn("event_time", parse_event_time(F.col("ts_text"))).where(F.col("event_time").isNotNull())
+    if lateness:
+        # Copies share their event time, so the event-time watermark also bounds deduplication.
+        rows = timed.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["seq"])
+    else:
+        rows = distinct_scored(timed)
     rates = _rates(rows, seconds).select(*_rate_columns(seconds))
     return _start(rates, "update", _batch_writer(out_path), checkpoint, trigger)
 
@@ -167,23 +172,29 @@ def start_distinct_sources(
     rsd: float = 0.01,
     dedup_delay: str = DEDUP_DELAY,
     trigger: dict | None = None,
+    lateness: str | None = None,
 ) -> StreamingQuery:
     """Per minute and destination: exact message count and estimated distinct sources.
 
     The estimate is a HyperLogLog++ sketch per group (relative standard
     error `rsd`), so state per group stays a few kilobytes however many
-    sources flood a server. Nothing is dropped for lateness.
+    sources flood a server. By default nothing is dropped for lateness;
+    with `lateness` set, minutes older than that behind the newest event
+    are closed and their sketches evicted.
     """
-    parsed = with_parsed(
-        messages.select("msg_partition", "msg_offset", "arrival_time", "value")
-        .withWatermark("arrival_time", dedup_delay)
-        .dropDuplicatesWithinWatermark(MESSAGE_KEY)
-    )
-    rows = parsed.where(F.col("_valid")).select(
+    parsed = with_parsed(messages.select("msg_partition", "msg_offset", "arrival_time", "value"))
+    timed = parsed.where(F.col("_valid")).select(
+        "msg_partition",
+        "msg_offset",
+        "arrival_time",
         text_field("Source").alias("source"),
         text_field("Destination").alias("destination"),
         parse_event_time(text_field("Timestamp")).alias("event_time"),
     ).where(F.col("event_time").isNotNull())
+    # Copies share arrival and event time; the watermark that bounds the
+    # aggregation state (if any) also bounds deduplication.
+    clock, delay = ("event_time", lateness) if lateness else ("arrival_time", dedup_delay)
+    rows = timed.withWatermark(clock, delay).dropDuplicatesWithinWatermark(MESSAGE_KEY)
     counts = rows.groupBy(F.window("event_time", f"{int(seconds)} seconds").alias("w"), "destination").agg(
         F.count(F.lit(1)).alias("messages"), F.approx_count_distinct("source", rsd).alias("sources")
     )

@@ -100,3 +100,19 @@ def test_streaming_accuracy_snapshot_matches_running_totals(spark, tmp_path):
     assert ranked["correct"].tolist() == top["correct"].tolist()
     overall = last[last["rank"] == 7].iloc[0]
     assert overall["total"] == top["total"].sum() and overall["correct"] == top["correct"].sum()
+
+
+def test_rate_snapshots_with_lateness_bound_keep_in_time_rows(spark, tmp_path):
+    from flowlens.streaming import metrics
+
+    tables = tables_dir("sf0.01")
+    stream = metrics.scored_stream(spark, f"{tables}/scored_flows.parquet")
+    out = str(tmp_path / "snap")
+    query = metrics.start_rate_snapshots(
+        stream, out, str(tmp_path / "ck"), trigger={"availableNow": True}, lateness="1 hour"
+    )
+    query.awaitTermination()
+    servers = spark.read.parquet(f"{tables}/servers.parquet")
+    bounded = metrics.read_rate_snapshots(spark, out, servers)
+    unbounded = streams.publish_server_rate_snapshots(spark, tables)
+    assert bounded.exceptAll(unbounded).count() == 0 and unbounded.exceptAll(bounded).count() == 0
