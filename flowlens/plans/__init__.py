@@ -8,7 +8,7 @@ checkpoint folder and return what they wrote.
 from pathlib import Path
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The plain-SQL statement of what job `name` returns, kept beside the job's code.
 
     Each statement reads the tables under their own names; the test suite runs
@@ -17,5 +17,5 @@ def reference_sql(name: str) -> str:
     return (Path(__file__).parent / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def sql_statement_names() -> list[str]:
     return sorted(p.stem for p in Path(__file__).parent.glob("*.sql"))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowlens.operators import model as mdl
-from flowlens.plans import reference_sql, training
+from flowlens.plans import sql_statement, training
 from tests.compare import duck, duck_rows, spark_rows
 from tests.conftest import tables_dir
 
@@ -22,7 +22,7 @@ PREP_JOBS = {
 def test_preparation_matches_sql(spark, name, scale):
     tables = tables_dir(scale)
     result = PREP_JOBS[name](spark, tables)
-    columns, expected = duck_rows(duck(tables), reference_sql(name))
+    columns, expected = duck_rows(duck(tables), sql_statement(name))
     assert result.columns == columns
     assert spark_rows(result) == expected
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from flowlens.plans import ingest, reference_sql, reports
+from flowlens.plans import ingest, sql_statement, reports
 from tests.compare import duck, duck_rows, spark_rows
 from tests.conftest import tables_dir
 
@@ -46,7 +46,7 @@ REPORT_JOBS = {
 def test_report_matches_sql(spark, name, scale):
     tables = tables_dir(scale)
     result = REPORT_JOBS[name](spark, tables)
-    columns, expected = duck_rows(duck(tables), reference_sql(name))
+    columns, expected = duck_rows(duck(tables), sql_statement(name))
     assert result.columns == columns
     assert spark_rows(result) == expected
 
@@ -67,6 +67,6 @@ INGEST_JOBS = {
 def test_ingest_matches_sql(spark, name, scale):
     tables = tables_dir(scale)
     result = INGEST_JOBS[name](spark, tables)
-    columns, expected = duck_rows(duck(tables), reference_sql(name))
+    columns, expected = duck_rows(duck(tables), sql_statement(name))
     assert result.columns == columns
     assert spark_rows(result) == expected

@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from flowlens.plans import ingest, reference_sql, reports, streams
+from flowlens.plans import ingest, sql_statement, reports, streams
 from tests.compare import duck, duck_rows, spark_rows
 from tests.conftest import tables_dir
 
@@ -20,7 +20,7 @@ STREAM_JOBS = {
 def test_stream_matches_sql(spark, name, scale):
     tables = tables_dir(scale)
     result = STREAM_JOBS[name](spark, tables)
-    columns, expected = duck_rows(duck(tables), reference_sql(name))
+    columns, expected = duck_rows(duck(tables), sql_statement(name))
     assert result.columns == columns
     assert spark_rows(result) == expected
 
