@@ -100,27 +100,31 @@ def overall_accuracy(scored: DataFrame, classes: DataFrame, k: int = TOP_K) -> D
 def accuracy_report_wide(scored: DataFrame, classes: DataFrame, k: int = TOP_K) -> DataFrame:
     """The report as three rows (class names, accuracy, totals) with classes as columns c1..ck.
 
-    Columns follow frequency order. The k-row report is turned on its side
-    with a conditional aggregate, so nothing but k rows is moved.
+    Columns follow frequency order. The k-row report is folded into a single
+    row by a global conditional aggregate (one row even when no class
+    exists), then unfolded into the three metric rows, so nothing but k rows
+    is moved.
     """
     report = class_accuracy_report(scored, classes, k)
-    long_rows = report.select(
-        "rank",
-        F.inline(
-            F.array(
-                F.struct(F.lit(1).alias("ord"), F.lit("Traffic Class").alias("metric"), F.col("label").alias("text")),
-                F.struct(F.lit(2).alias("ord"), F.lit("Accuracy").alias("metric"), F.col("accuracy").alias("text")),
-                F.struct(F.lit(3).alias("ord"), F.lit("Total").alias("metric"), F.col("total").cast("string").alias("text")),
-            )
-        ),
-    )
-    metrics = long_rows.sparkSession.createDataFrame(
-        [(1, "Traffic Class"), (2, "Accuracy"), (3, "Total")], "ord int, metric string"
+    texts = {
+        "Traffic Class": F.col("label"),
+        "Accuracy": F.col("accuracy"),
+        "Total": F.col("total").cast("string"),
+    }
+    folded = report.agg(
+        *[
+            F.max(F.when(F.col("rank") == i, text)).alias(f"{n}_{i}")
+            for n, (_, text) in enumerate(texts.items())
+            for i in range(1, k + 1)
+        ]
     )
-    wide = long_rows.groupBy("metric").agg(
-        *[F.max(F.when(F.col("rank") == i, F.col("text"))).alias(f"c{i}") for i in range(1, k + 1)]
+    rows = F.array(
+        *[
+            F.struct(F.lit(metric).alias("metric"), *[F.col(f"{n}_{i}").alias(f"c{i}") for i in range(1, k + 1)])
+            for n, metric in enumerate(texts)
+        ]
     )
-    return metrics.join(wide, "metric", "left").orderBy("ord").select("metric", *[f"c{i}" for i in range(1, k + 1)])
+    return folded.select(F.inline(rows))
 
 
 def top_class_predicted_rows(scored: DataFrame, classes: DataFrame, k: int = TOP_K) -> DataFrame:

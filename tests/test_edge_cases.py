@@ -160,3 +160,10 @@ def test_global_positions_match_a_sort(spark):
     got = global_positions(df, ["g", "k"], partitions=7).select("g", "k", "position").collect()
     expected = sorted((r["g"], r["k"]) for r in df.collect())
     assert sorted((r["position"], r["g"], r["k"]) for r in got) == [(i + 1, g, k) for i, (g, k) in enumerate(expected)]
+
+
+def test_wide_report_has_three_rows_without_labels(spark):
+    rows = [(1, 1, "a", "s", "d", None, 1.0), (2, 1, "b", "s", "d", None, 0.0)]
+    wide = accuracy.accuracy_report_wide(scored_df(spark, rows), classes_df(spark)).collect()
+    assert sorted(r["metric"] for r in wide) == ["Accuracy", "Total", "Traffic Class"]
+    assert all(r[f"c{i}"] is None for r in wide for i in range(1, 7))
