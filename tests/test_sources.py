@@ -48,3 +48,20 @@ def test_messages_text_round_trip(spark, tmp_path):
     back = spark.read.text(out)
     assert back.exceptAll(messages.select("value")).count() == 0
     assert back.count() == messages.count()
+
+
+def test_message_log_segments_hold_at_most_the_cap(spark, tmp_path):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from flowlens.sources.sinks import publish_message_log
+
+    messages = spark.read.parquet(os.path.join(tables_dir("sf0.01"), "flow_messages.parquet"))
+    out = str(tmp_path / "log")
+    publish_message_log(messages, out, 400)
+    files = glob.glob(f"{out}/msg_partition=*/*.parquet")
+    sizes = [pq.ParquetFile(f).metadata.num_rows for f in files]
+    assert max(sizes) <= 400 and sum(sizes) == messages.count()
+    back = spark.read.parquet(out).select("msg_partition", "msg_offset", "arrival_time", "topic", "value")
+    assert back.exceptAll(messages.select(*back.columns)).count() == 0
