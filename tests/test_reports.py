@@ -70,3 +70,13 @@ def test_ingest_matches_sql(spark, name, scale):
     columns, expected = duck_rows(duck(tables), sql_statement(name))
     assert result.columns == columns
     assert spark_rows(result) == expected
+
+
+@pytest.mark.parametrize("n", [1, 500, 1200])
+def test_cap_flows_small_caps_match_sql(spark, n):
+    tables = tables_dir("sf0.01")
+    result = ingest.cap_flows(spark, tables, n)
+    sql = sql_statement("cap_flows").replace("10000000", str(n))
+    columns, expected = duck_rows(duck(tables), sql)
+    assert result.columns == columns
+    assert spark_rows(result) == expected
