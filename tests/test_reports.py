@@ -80,3 +80,21 @@ def test_cap_flows_small_caps_match_sql(spark, n):
     columns, expected = duck_rows(duck(tables), sql)
     assert result.columns == columns
     assert spark_rows(result) == expected
+
+
+def test_minute_windows_match_sql(spark):
+    from flowlens.operators import traffic
+
+    tables = tables_dir("odd")
+    scored = spark.read.parquet(f"{tables}/scored_flows.parquet")
+    result = traffic.server_window_rates(scored, 60)
+    sql = (
+        sql_statement("server_window_rates")
+        .replace("date_trunc('second', event_time) + INTERVAL 1 SECOND", "date_trunc('minute', event_time) + INTERVAL 60 SECOND")
+        .replace("date_trunc('second', event_time)", "date_trunc('minute', event_time)")
+        .replace("CAST(count(*) AS DOUBLE) AS traffic_rate", "count(*) / 60.0 AS traffic_rate")
+        .replace("CAST(count(*) FILTER (WHERE prediction <> 0) AS DOUBLE) AS attack_rate", "count(*) FILTER (WHERE prediction <> 0) / 60.0 AS attack_rate")
+    )
+    columns, expected = duck_rows(duck(tables), sql)
+    assert result.columns == columns
+    assert spark_rows(result) == expected
