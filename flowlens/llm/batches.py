@@ -12,11 +12,12 @@ from pyspark.sql.types import StructType
 ROWS_AT_ONCE = 256
 
 
-def with_columns(df: DataFrame, schema: str, prepare: Callable[[], Callable], *inputs: str) -> DataFrame:
+def with_columns(df: DataFrame, schema: str, prepare: Callable[[], Callable], *inputs: str, arrow: bool = False) -> DataFrame:
     """`df` with the columns of `schema`, computed row by row from the columns `inputs`.
 
     `prepare` runs once per task and returns a function from the list of
-    values of each input to the list of values of each new column. All other
+    values of each input to the list of values of each new column; with
+    `arrow`, both are Arrow arrays instead of lists. All other
     columns pass through; one that has the name of a new column (in any
     letter case) is replaced. A task holds `ROWS_AT_ONCE` rows of Python
     values at a time, however many rows an Arrow batch has.
@@ -33,8 +34,8 @@ def with_columns(df: DataFrame, schema: str, prepare: Callable[[], Callable], *i
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
-                values = compute(*(part.column(i).to_pylist() for i in at))
-                columns = [part.column(i) for i in keep] + [pa.array(v, type=t) for v, t in zip(values, types, strict=True)]
+                values = compute(*(part.column(i) if arrow else part.column(i).to_pylist() for i in at))
+                columns = [part.column(i) for i in keep] + [v if arrow else pa.array(v, type=t) for v, t in zip(values, types, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, names=out.names)
 
     return df.mapInArrow(run, out)

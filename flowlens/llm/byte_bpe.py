@@ -9,8 +9,13 @@ normalisation and no dummy prefix.
 from __future__ import annotations
 
 import base64
+import codecs
+from array import array
 from itertools import chain
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -22,9 +27,10 @@ from flowlens.llm.batches import with_columns
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Byte b is written as the character U+0100 + b, which no normalisation or white-space rule touches.
-_CHAR_OF_BYTE = {b: 0x100 + b for b in range(256)}
-_BYTE_OF_CHAR = {0x100 + b: b for b in range(256)}
-_REMEMBERED = 300_000
+_CHARACTERS = "".join(chr(0x100 + b) for b in range(256))
+_BYTE_OF_CHARACTER = {0x100 + b: b for b in range(256)}
+_REMEMBERED = 500_000
+_LONGEST_REMEMBERED = 64
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -55,42 +61,64 @@ def sentencepiece_model(vocabulary: list[bytes]) -> bytes:
 
 
 def _as_characters(data: bytes) -> str:
-    return data.decode("latin-1").translate(_CHAR_OF_BYTE)
+    return codecs.charmap_decode(data, "strict", _CHARACTERS)[0]
+
+
+def _processor(model: bytes) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_proto=model)
 
 
 class _PretokenIds(dict):
-    """Token ids of each pre-token; a pre-token that is itself in the vocabulary is that one token."""
+    """Token ids of pre-tokens, remembered; those that merging can't reach as a whole are known from the start."""
 
     def __init__(self, model: bytes):
         super().__init__()
-        self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-
-    def __missing__(self, pretoken: str) -> list[int]:
-        if len(self) >= _REMEMBERED:
+        self.processor = _processor(model)
+        pieces = [self.processor.id_to_piece(i) for i in range(1, self.processor.get_piece_size())]
+        merged = self.processor.encode(pieces, num_threads=1)
+        self.whole = {piece: (rank,) for rank, (piece, ids) in enumerate(zip(pieces, merged, strict=True)) if len(ids) > 1}
+
+    def learn(self, pretokens: set[str]) -> None:
+        """Encode the pre-tokens that aren't known yet, all in one call."""
+        if len(self) > _REMEMBERED:
             self.clear()
-        piece = _as_characters(pretoken.encode())
-        whole = self.processor.piece_to_id(piece)
-        ids = [whole - 1] if whole else [i - 1 for i in self.processor.encode(piece)]
-        if len(piece) <= 64:
-            self[pretoken] = ids
-        return ids
+        new = list(pretokens - self.keys())
+        pieces = [_as_characters(p.encode()) for p in new]
+        for pretoken, piece, ids in zip(new, pieces, self.processor.encode(pieces, num_threads=1), strict=True):
+            self[pretoken] = self.whole.get(piece) or tuple([i - 1 for i in ids])
+
+    def forget_long(self, pretokens: set[str]) -> None:
+        for pretoken in pretokens:
+            if len(pretoken) > _LONGEST_REMEMBERED:
+                self.pop(pretoken, None)
 
 
 def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """`docs` with the token ids of each whole text; a null text has none, as an empty one.
 
-    Every match of the split pattern is encoded by itself; strings that look
-    like special tokens are ordinary text. `ranks_path` is read here, and its
-    model (under 1 MB) goes to the tasks as a broadcast.
+    Every match of the split pattern is encoded by itself, and one that is in
+    the vocabulary is that one token; strings that look like special tokens
+    are ordinary text. `ranks_path` is read here, and its model (under 1 MB)
+    goes to the tasks as a broadcast.
     """
     model = docs.sparkSession.sparkContext.broadcast(sentencepiece_model(read_ranks(ranks_path)))
 
     def prepare():
         split = regex.compile(SPLIT_PATTERN).findall
         known = _PretokenIds(model.value)
-        return lambda texts: [[list(chain.from_iterable(map(known.__getitem__, split(t or "")))) for t in texts]]
 
-    return with_columns(docs, f"`{ids}` array<int>", prepare, text)
+        def encode_all(texts: pa.Array) -> list[pa.Array]:
+            rows = [split(t or "") for t in texts.to_pylist()]
+            distinct = set().union(*rows)
+            known.learn(distinct)
+            encoded = [array("i", chain.from_iterable(map(known.__getitem__, row))) for row in rows]
+            known.forget_long(distinct)
+            offsets = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
+            return [pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(encoded), np.int32)))]
+
+        return encode_all
+
+    return with_columns(docs, f"`{ids}` array<int>", prepare, text, arrow=True)
 
 
 def decode(docs: DataFrame, ranks_path: str, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
@@ -101,14 +129,15 @@ def decode(docs: DataFrame, ranks_path: str, ids: str = "token_ids", decoded: st
     model = docs.sparkSession.sparkContext.broadcast(sentencepiece_model(read_ranks(ranks_path)))
 
     def prepare():
-        processor = sentencepiece.SentencePieceProcessor(model_proto=model.value)
-        pieces = [processor.id_to_piece(i).translate(_BYTE_OF_CHAR).encode("latin-1") for i in range(1, processor.get_piece_size())]
+        processor = _processor(model.value)
+        size = processor.get_piece_size()
+        pieces = pa.array([processor.id_to_piece(i).translate(_BYTE_OF_CHARACTER).encode("latin-1") for i in range(1, size)], pa.binary())
 
-        def bytes_of(tokens: list[int] | None) -> bytes:
-            if tokens and min(tokens) < 0:
-                raise ValueError("negative token id")
-            return b"".join(map(pieces.__getitem__, tokens or ()))
+        def decode_all(rows: pa.ListArray) -> list[pa.Array]:
+            lengths = pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False)
+            offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32))
+            return [pc.binary_join(pa.ListArray.from_arrays(offsets, pieces.take(rows.flatten())), b"")]
 
-        return lambda rows: [[bytes_of(tokens) for tokens in rows]]
+        return decode_all
 
-    return with_columns(docs, f"`{decoded}` binary", prepare, ids)
+    return with_columns(docs, f"`{decoded}` binary", prepare, ids, arrow=True)
