@@ -122,9 +122,14 @@ def _similar_sizes(size: Column, other: Column) -> Column:
     return 100 * F.least(size, other) >= PERCENT * F.greatest(size, other)
 
 
-def _within_reach(size: Column, other: Column, place: Column, other_place: Column) -> Column:
-    """Whether sets that share a shingle at these places can still link: at most the shorter side before and after is common."""
-    return F.least(place, other_place) + F.least(size - place, other - other_place) >= _enough_overlap(size, other)
+def _within_reach(one: str, other: str) -> Column:
+    """Whether two sets can link if this shingle is the first that they share, so that all they share starts here.
+
+    Of all shingles that two sets share, the first decides; a pair that links
+    passes there, and needn't at the others.
+    """
+    n, m = F.col(f"{one}n"), F.col(f"{other}n")
+    return _similar_sizes(n, m) & (F.least(n - F.col(f"{one}place"), m - F.col(f"{other}place")) >= _enough_overlap(n, m))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -162,11 +167,7 @@ def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text") ->
     # First, every set meets the largest group of each of its shingles, and the first set of its own group.
     heads = sets.groupBy("group").agg(F.min("first").alias("head"))
     largest = meetings.groupBy("shingle").agg(F.max(F.struct("docs", "group", "n", "place")).alias("top"))
-    stars = meetings.join(largest, "shingle").where(
-        (F.col("group") != F.col("top.group"))
-        & _similar_sizes(F.col("n"), F.col("top.n"))
-        & _within_reach(F.col("n"), F.col("top.n"), F.col("place"), F.col("top.place"))
-    )
+    stars = meetings.join(largest, "shingle").where((F.col("group") != F.col("top.group")) & _within_reach("", "top."))
     starred = stars.select(F.col("group").alias("a"), F.col("top.group").alias("b")).distinct()
     across = starred.join(sets.select(F.col("group").alias("a"), "first"), "a").join(heads.select(F.col("group").alias("b"), "head"), "b")
     within = sets.join(heads, "group")
@@ -180,18 +181,9 @@ def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text") ->
     mixed = members.groupBy("shingle").agg(F.min("component").alias("_least"), F.max("component").alias("_most")).where("_least <> _most").select("shingle")
     left = stored(members.join(mixed, "shingle"), "shingle-rest")
     x, y = left.alias("x"), left.alias("y")
-    apart = (
-        (F.col("x.shingle") == F.col("y.shingle"))
-        & (F.col("x.component") < F.col("y.component"))
-        & _similar_sizes(F.col("x.n"), F.col("y.n"))
-        & _within_reach(F.col("x.n"), F.col("y.n"), F.col("x.place"), F.col("y.place"))
-    )
-    # Here all shingles at which two sets meet are known: what they share is those and at most what follows the last one.
-    met = x.join(y, apart).groupBy(F.col("x.first").alias("a"), F.col("y.first").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")).agg(
-        F.count(F.lit(1)).alias("_met"), F.max("x.place").alias("_a"), F.max("y.place").alias("_b")
-    )
-    most = F.col("_met") + F.least(F.col("n_a") - F.col("_a"), F.col("n_b") - F.col("_b")) - 1
-    further = stored(_verified(met.where(most >= _enough_overlap(F.col("n_a"), F.col("n_b"))).select("a", "b"), texts), "shingle-links")
+    apart = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component")) & _within_reach("x.", "y.")
+    rest = x.join(y, apart).select(F.col("x.first").alias("a"), F.col("y.first").alias("b")).distinct()
+    further = stored(_verified(rest, texts), "shingle-links")
     components = named if further.isEmpty() else connected_components(links.union(further))
 
     named_sets = sets.join(components.withColumnRenamed("node", "first"), "first", "left").select("set_hash", F.coalesce("component", "first").alias("component_id"))
