@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # A plain decimal: optional sign, digits with an optional point (or a point
 # and digits), optional exponent. Spark's own number cast also accepts forms
 # such as 1d, 1f, 0x1p3, NaN or Infinity; they are kept out by this pattern.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def finite_or_zero(value: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def strip_one_cr(line: Column) -> Column:
     """Remove one trailing carriage return, as left by CRLF line endings."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_fields(line: Column, separator: str = ",") -> Column:

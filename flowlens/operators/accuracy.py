@@ -202,18 +202,15 @@ def rank_slot_accuracy(scored: DataFrame, classes: DataFrame, k: int = TOP_K) ->
     ).withColumn("accuracy", format_percent(F.col("cum_correct"), F.col("cum_total")))
 
 
-def accuracy_snapshots(
-    scored: DataFrame, classes: DataFrame, k: int = TOP_K, broadcast_label_limit: int = 100_000
-) -> DataFrame:
+def accuracy_snapshots(scored: DataFrame, classes: DataFrame, k: int = TOP_K) -> DataFrame:
     """Cumulative per-label accuracy after every batch, for the k largest labels and their sum.
 
     The per-(batch, label) counts are computed once and pinned with a
     checkpoint in the shared checkpoint folder, so the log is read once
     although the counts feed three branches. Each label is carried from the
     first batch it appears in; its running totals are summed per label in
-    batch order. The label list is small (the class dictionary plus stray
-    labels); it is broadcast only after its size is checked, else the join
-    is left to the planner.
+    batch order. The list of labels, one row each, is the one the classifier
+    holds in memory too, so it is the side that is sent around.
     """
     from flowlens.sources.tables import work_root
 
@@ -221,8 +218,7 @@ def accuracy_snapshots(
     all_counts = _per_batch_label_counts(scored, classes).checkpoint(eager=True)
     counts = all_counts.where(F.col("label").isNotNull())
     first_seen = counts.groupBy("label").agg(F.min("batch_id").alias("first_batch"))
-    n_labels = first_seen.count()
-    labels_side = F.broadcast(first_seen) if n_labels <= broadcast_label_limit else first_seen
+    labels_side = F.broadcast(first_seen)
     batches = all_counts.select("batch_id").distinct()
     grid = batches.join(labels_side, batches["batch_id"] >= labels_side["first_batch"]).select("batch_id", "label")
     running = Window.partitionBy("label").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)

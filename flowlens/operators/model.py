@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 from flowlens.functions.numeric import clean_float
 from flowlens.schema import FEATURE_COLUMNS, FOREST_SEED, MAX_BINS, MAX_DEPTH, NUM_TREES, TEST_FRACTION
 
-# Class lists longer than this are not collected as model metadata.
-MAX_CLASSES = 100_000
-
 
 def cast_features(flows: DataFrame) -> DataFrame:
     """The 21 features as 32-bit floats in place, null and non-finite values as 0."""
@@ -47,10 +44,7 @@ def label_index(flows: DataFrame) -> DataFrame:
 
 def ordered_labels(flows: DataFrame) -> list[str]:
     """The class list in id order: the model metadata saved beside the forest."""
-    rows = label_index(flows).orderBy("label_index").limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} distinct labels")
-    return [r["label"] for r in rows]
+    return [r["label"] for r in label_index(flows).orderBy("label_index").collect()]
 
 
 def is_test(key: str = "flow_uid", fraction: float = TEST_FRACTION) -> Column:
@@ -152,7 +146,8 @@ def train(
     """
     labels = ordered_labels(flows)
     rows = prepared(flows, labels).withColumn("is_test", is_test())
-    parts = partitions or flows.sparkSession.sparkContext.defaultParallelism
+    spark = flows.sparkSession
+    parts = partitions or max(spark.sparkContext.defaultParallelism, flows.rdd.getNumPartitions())
     model = fit(spread_by_key(rows.where(~F.col("is_test")), parts), labels, seed, num_trees)
     return model, rows
 

@@ -15,9 +15,6 @@ from flowlens.functions.timefmt import parse_event_time
 from flowlens.operators.store import distinct_seq
 from flowlens.schema import BENIGN_CLASS_ID, HOT_THRESHOLD, RATE_WINDOW_SECONDS, SERVER_COUNT, SLOT_COLUMNS
 
-# Rosters larger than this are refused rather than spread into every window row.
-MAX_ROSTER = 10_000
-
 
 def is_attack(benign_id: int = BENIGN_CLASS_ID) -> Column:
     return F.col("prediction") != F.lit(float(benign_id))
@@ -171,28 +168,16 @@ def server_traffic_summary(scored: DataFrame, servers: DataFrame) -> DataFrame:
     )
 
 
-def roster_entries(servers: DataFrame) -> list[tuple[str, str]]:
-    """The roster as (address, slot) pairs, read to the driver as column headings.
-
-    The roster is a fixed dimension; its size is checked before use.
-    """
-    rows = servers.select("address", "slot").orderBy("address").limit(MAX_ROSTER + 1).collect()
-    if len(rows) > MAX_ROSTER:
-        raise ValueError(f"server roster has more than {MAX_ROSTER} entries")
-    return [(r["address"], r["slot"]) for r in rows]
-
-
 def roster_filled_rates(scored: DataFrame, servers: DataFrame, seconds: int = RATE_WINDOW_SECONDS) -> DataFrame:
     """One row per active window and roster server; servers without rows get zeros.
 
     Window counts are tagged with the roster (a broadcast dimension join),
     then gathered per window into a map holding only roster destinations, so
-    it never exceeds the roster's size. Each window is spread over the
-    roster by exploding the roster as a literal array (a fixed, size-checked
-    dimension) and looking each server up in that map. The log is read once.
+    it never exceeds the roster's size. Each window then meets every roster
+    server, which is what the result holds, and looks it up in that map. The
+    log is read once.
     """
     counts = server_window_rates(scored, seconds)
-    roster_rows = roster_entries(servers)
     roster = servers.select(F.col("address").alias("destination"), F.lit(True).alias("_in_roster"))
     tagged = counts.join(roster, "destination", "left")
     entry = F.when(
@@ -202,8 +187,7 @@ def roster_filled_rates(scored: DataFrame, servers: DataFrame, seconds: int = RA
     per_window = tagged.groupBy("window_start", "window_end").agg(
         F.map_from_entries(F.collect_list(entry)).alias("_seen")
     )
-    roster_array = F.array(*[F.struct(F.lit(a).alias("address"), F.lit(s).alias("slot")) for a, s in roster_rows])
-    spread = per_window.select("window_start", "window_end", "_seen", F.inline(roster_array))
+    spread = per_window.crossJoin(servers.select("address", "slot"))
     hit = F.element_at(F.col("_seen"), F.col("address"))
     traffic = F.coalesce(hit["traffic"], F.lit(0)).cast("long")
     attacks = F.coalesce(hit["attacks"], F.lit(0)).cast("long")

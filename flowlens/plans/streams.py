@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowlens.operators import accuracy
 from flowlens.plans.training import saved_model
 from flowlens.schema import INTAKE_PER_PARTITION
-from flowlens.sources.sinks import publish_message_log, read_batches, write_by_batch
+from flowlens.sources.sinks import publish_message_log, read_batches, table_exists, write_by_batch
 from flowlens.sources.tables import read_table, run_folder, table_path
 from flowlens.streaming import metrics, scoring
 
@@ -87,7 +87,7 @@ def stream_server_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = os.path.join(folder, "rates")
     stream = metrics.scored_stream(spark, table_path(tables_dir, "scored_flows"))
     _run(metrics.start_window_rates(stream, out, os.path.join(folder, "checkpoint"), trigger=AVAILABLE_NOW))
-    if not os.path.exists(out) and "://" not in out:
+    if not table_exists(spark, out):
         return spark.createDataFrame(
             [],
             "window_start timestamp, window_end timestamp, destination string, traffic long, attacks long, "

@@ -1,24 +1,22 @@
 """Training and held-out evaluation jobs over the labelled flows.
 
-Each function takes (spark, tables_dir) and returns a DataFrame. A fitted
-model is saved under the session's shared checkpoint folder; the scoring
-and evaluation jobs of one process reuse the model fitted on the same
-tables instead of fitting it again.
+Each function takes (spark, tables_dir) and returns a DataFrame. Each folder
+of tables has one place for its model under the session's shared checkpoint
+folder. Training replaces the model there; scoring and evaluation load it,
+in any process, and train only if there is none yet.
 """
 
 from __future__ import annotations
 
-import os
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.text import format_percent
 from flowlens.operators import model as mdl
-from flowlens.sources.tables import read_table, run_folder
-
-_saved_models: dict[str, str] = {}
-_fitted_models: dict[str, mdl.FittedModel] = {}
+from flowlens.sources.sinks import table_exists
+from flowlens.sources.tables import read_table, run_folder, work_root
 
 
 def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,8 +43,7 @@ def index_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prepare_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model-ready rows: feature array and class id of every labelled flow."""
     flows = _labelled(spark, tables_dir)
-    index = mdl.label_index(flows).select("label", F.col("label_index").alias("target"))
-    rows = mdl.labelled_rows(flows).join(index, "label")
+    rows = mdl.indexer(mdl.ordered_labels(flows)).transform(mdl.labelled_rows(flows))
     return rows.select("flow_uid", mdl.feature_array().alias("features"), "target")
 
 
@@ -56,26 +53,28 @@ def split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flows.select("flow_uid", mdl.is_test().alias("is_test"))
 
 
-def _fit_and_save(spark: SparkSession, tables_dir: str) -> tuple[mdl.FittedModel, DataFrame, str]:
+def model_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where the model of these tables is kept."""
+    return f"{work_root(spark)}/flowlens/models/{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def _fit_and_save(spark: SparkSession, tables_dir: str) -> tuple[mdl.FittedModel, DataFrame]:
     model, rows = mdl.train(_labelled(spark, tables_dir))
-    path = os.path.join(run_folder(spark, "model"), "forest")
-    model.save(path)
-    _saved_models[tables_dir] = path
-    _fitted_models[tables_dir] = model
-    return model, rows, path
+    model.save(model_path(spark, tables_dir))
+    return model, rows
 
 
 def saved_model(spark: SparkSession, tables_dir: str) -> str:
-    """Path of a model fitted on these tables in this process, fitting one if there is none."""
-    path = _saved_models.get(tables_dir)
-    if path is None:
-        _, _, path = _fit_and_save(spark, tables_dir)
+    """Path of the model of these tables, fitting one if there is none."""
+    path = model_path(spark, tables_dir)
+    if not table_exists(spark, f"{path}/stages"):
+        _fit_and_save(spark, tables_dir)
     return path
 
 
 def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the 100-tree forest on the training rows and describe it."""
-    model, _, _ = _fit_and_save(spark, tables_dir)
+    model, _ = _fit_and_save(spark, tables_dir)
     facts = mdl.describe_forest(model)
     return spark.createDataFrame(
         [(facts["num_trees"], facts["max_depth"], facts["num_features"], facts["num_classes"])],
@@ -89,12 +88,8 @@ def _test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fitted_model(spark: SparkSession, tables_dir: str) -> mdl.FittedModel:
-    """The forest fitted on these tables in this process, else the saved one, else a new fit."""
-    model = _fitted_models.get(tables_dir)
-    if model is None:
-        model = mdl.FittedModel.load(saved_model(spark, tables_dir))
-        _fitted_models[tables_dir] = model
-    return model
+    """The saved forest of these tables."""
+    return mdl.FittedModel.load(saved_model(spark, tables_dir))
 
 
 def score_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,13 +125,9 @@ def holdout_class_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the fitted model over an earlier copy, load it in a fresh read, and compare predictions row by row.
-
-    The forest fitted on these tables in this process is reused when there is one.
     """
-    model = _fitted_models.get(tables_dir)
-    if model is None:
-        model, _, _ = _fit_and_save(spark, tables_dir)
-    path = os.path.join(run_folder(spark, "model-copy"), "forest")
+    model = fitted_model(spark, tables_dir)
+    path = f"{run_folder(spark, 'model-copy')}/forest"
     model.save(path)
     model.save(path)
     loaded = mdl.FittedModel.load(path)
@@ -149,15 +140,15 @@ def model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_flow_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the forest, save it with its labels, and report split sizes and held-out accuracy."""
-    model, rows, _ = _fit_and_save(spark, tables_dir)
+    model, rows = _fit_and_save(spark, tables_dir)
     test = model.score(rows.where(F.col("is_test")).drop("features"))
     held_out = test.agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.count_if(F.col("predicted_label") == F.col("label")).alias("correct"),
     )
-    sizes = rows.agg(F.count_if(~F.col("is_test")).alias("train_rows"))
-    return sizes.crossJoin(held_out).select(
-        "train_rows",
+    train_rows = rows.where(~F.col("is_test")).count()
+    return held_out.select(
+        F.lit(train_rows).cast("long").alias("train_rows"),
         "test_rows",
         F.lit(len(model.labels)).cast("int").alias("num_classes"),
         F.lit(model.forest.getNumTrees).cast("int").alias("num_trees"),

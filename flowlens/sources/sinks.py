@@ -11,6 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written at `path`, in whatever file system it names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def overwrite_batch(df: DataFrame, path: str, batch_id: int, column: str = "batch_id") -> None:
     """Write `df` as the partition `column=batch_id` of the parquet table at `path`."""
     (

@@ -1,9 +1,11 @@
 """Live metrics over the scored-flows log and the message stream.
 
-Scored rows written twice by a replayed batch are identical, `written_at`
-included, so they are dropped by `seq` within a watermark on `written_at`;
-the delay bounds the deduplication state. Aggregates keep their state in the
-query checkpoint, so a restart resumes the counts instead of zeroing them.
+Scored rows written twice by a replayed batch share their `seq`. Copies are
+dropped by keeping every key seen so far in the query's state, so no row is
+lost however late or out of order it comes; where a job takes a `lateness`,
+that bounds the state instead. Aggregates keep their state in the query
+checkpoint, so a restart resumes the counts instead of zeroing them. With
+months of keys, use the RocksDB state store, which keeps them on disk.
 """
 
 from __future__ import annotations
@@ -20,9 +22,6 @@ from flowlens.sources.messages import text_field, with_parsed
 from flowlens.sources.sinks import latest_by_batch, overwrite_batch, read_batches
 from flowlens.sources.tables import stream_path
 
-DEDUP_DELAY = "1 hour"
-
-
 def scored_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The scored-flows append log as a stream."""
     reader = spark.readStream.schema(PREDICTIONS_SCHEMA)
@@ -31,9 +30,9 @@ def scored_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return reader.parquet(stream_path(path))
 
 
-def distinct_scored(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop the copies a replayed batch wrote again (same seq, same write time)."""
-    return stream.withWatermark("written_at", delay).dropDuplicatesWithinWatermark(["seq"])
+def distinct_scored(stream: DataFrame) -> DataFrame:
+    """Drop the copies a replayed batch wrote again (same seq), whenever they come."""
+    return stream.dropDuplicates(["seq"])
 
 
 def _start(frame: DataFrame, mode: str, sink, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -143,14 +142,7 @@ def read_rate_snapshots(spark: SparkSession, path: str, servers: DataFrame) -> D
     """Current snapshot rows: newest per (window, destination), plus zero rows for unseen roster servers."""
     seen = latest_by_batch(read_batches(spark, path), ["window_start", "destination"]).drop("batch_id")
     windows = seen.select("window_start", "window_end").distinct()
-    from flowlens.operators.traffic import roster_entries
-
-    roster = roster_entries(servers)
-    spread = windows.select(
-        "window_start",
-        "window_end",
-        F.explode(F.array(*[F.lit(address) for address, _ in roster])).alias("destination"),
-    )
+    spread = windows.crossJoin(servers.select(F.col("address").alias("destination")))
     unseen = spread.join(seen.select("window_start", "destination"), ["window_start", "destination"], "left_anti")
     zeros = unseen.select(
         "window_start",
@@ -169,16 +161,15 @@ def start_distinct_sources(
     out_path: str,
     checkpoint: str,
     seconds: int = 60,
-    rsd: float = 0.01,
-    dedup_delay: str = DEDUP_DELAY,
+    log2_registers: int = 14,
     trigger: dict | None = None,
     lateness: str | None = None,
 ) -> StreamingQuery:
     """Per minute and destination: exact message count and estimated distinct sources.
 
-    The estimate is a HyperLogLog++ sketch per group (relative standard
-    error `rsd`), so state per group stays a few kilobytes however many
-    sources flood a server. By default nothing is dropped for lateness;
+    The estimate is a HyperLogLog sketch per group, exact for few sources and
+    of at most 2^`log2_registers` registers, so state per group stays a few
+    kilobytes however many sources flood a server. By default nothing is dropped for lateness;
     with `lateness` set, minutes older than that behind the newest event
     are closed and their sketches evicted.
     """
@@ -191,12 +182,11 @@ def start_distinct_sources(
         text_field("Destination").alias("destination"),
         parse_event_time(text_field("Timestamp")).alias("event_time"),
     ).where(F.col("event_time").isNotNull())
-    # Copies share arrival and event time; the watermark that bounds the
-    # aggregation state (if any) also bounds deduplication.
-    clock, delay = ("event_time", lateness) if lateness else ("arrival_time", dedup_delay)
-    rows = timed.withWatermark(clock, delay).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+    # Copies share their event time; a watermark that bounds the aggregation state also bounds deduplication.
+    bounded = lateness and timed.withWatermark("event_time", lateness)
+    rows = bounded.dropDuplicatesWithinWatermark(MESSAGE_KEY) if lateness else timed.dropDuplicates(MESSAGE_KEY)
     counts = rows.groupBy(F.window("event_time", f"{int(seconds)} seconds").alias("w"), "destination").agg(
-        F.count(F.lit(1)).alias("messages"), F.approx_count_distinct("source", rsd).alias("sources")
+        F.count(F.lit(1)).alias("messages"), F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("source", log2_registers)), F.lit(0)).alias("sources")
     )
     return _start(
         counts.select(F.col("w.start").alias("window_start"), "destination", "messages", "sources"),

@@ -4,7 +4,8 @@ The model is loaded once when the query starts. Each micro-batch is decoded
 with a declared schema; messages that are not JSON objects go to the reject
 table with their partition, offset and value; valid messages are scored and
 appended to the predictions table. Both writes replace only the batch's own
-partition, so a batch replayed after a crash leaves no duplicates.
+partition, so a batch replayed after a crash leaves no duplicates, and a
+message that earlier batches have stored isn't stored again.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flowlens.operators.model import FittedModel
 from flowlens.schema import INTAKE_PER_PARTITION, MESSAGE_KEY, MESSAGES_SCHEMA
 from flowlens.sources.messages import decode_valid, distinct_messages, reject_invalid, with_parsed
-from flowlens.sources.sinks import overwrite_batch, read_batches
+from flowlens.sources.sinks import overwrite_batch, read_batches, table_exists
 from flowlens.sources.tables import stream_path
 
 PREDICTION_COLUMNS = [
@@ -69,17 +70,33 @@ def kafka_message_stream(
 def parse_batch(batch: DataFrame, partitions: int | None = None) -> DataFrame:
     """One batch of raw messages, copies dropped, with the decoded struct and validity flag.
 
-    A micro-batch is bounded by the intake cap, so it is spread over a fixed
-    number of tasks (default: the cluster's cores) by hashing the message key.
+    A micro-batch is spread over at least as many tasks as the cluster has
+    cores, and as many as its shuffles have, by hashing the message key.
     That one shuffle also groups copies for the distinct, and adaptive
     execution does not merge it into a few partitions by byte size, which
     would leave the CPU-heavy decoding and scoring to a few cores.
     """
-    parts = partitions or batch.sparkSession.sparkContext.defaultParallelism
+    spark = batch.sparkSession
+    parts = partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     spread = batch.select("msg_partition", "msg_offset", "arrival_time", "value").repartition(int(parts), *MESSAGE_KEY)
     return with_parsed(distinct_messages(spread))
 
 
+def not_yet_stored(batch: DataFrame, tables: list[str], batch_id: int, first_offset: int, last_offset: int) -> DataFrame:
+    """The messages of a batch that no earlier batch has written to any of `tables`.
+
+    Only keys within the batch's range of offsets are read. What this batch
+    wrote before a crash doesn't count, so a replay writes the same rows.
+    """
+    for path in tables:
+        if table_exists(batch.sparkSession, path):
+            earlier = read_batches(batch.sparkSession, path).where(
+                (F.col("batch_id") < batch_id) & F.col("msg_offset").between(first_offset, last_offset)
+            )
+            batch = batch.join(earlier.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
+    return batch
+
+
 def score_batch(parsed: DataFrame, model: FittedModel) -> tuple[DataFrame, DataFrame]:
     """Split a parsed batch into scored rows and rejected messages."""
     scored = model.score(decode_valid(parsed)).select(*PREDICTION_COLUMNS)
@@ -103,16 +120,17 @@ def start_scoring(
     model = FittedModel.load(model_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows_read = batch.count()
-        if rows_read == 0:
+        read = batch.agg(F.count(F.lit(1)).alias("rows"), F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last")).first()
+        if read["rows"] == 0:
             return
+        new = not_yet_stored(batch, [predictions_path, rejects_path], batch_id, read["first"], read["last"])
         # Parsed once and kept for both outputs; a lost block is recomputed from the batch's offsets.
-        parsed = parse_batch(batch).persist()
+        parsed = parse_batch(new).persist()
         try:
             scored, rejected = score_batch(parsed, model)
             overwrite_batch(scored, predictions_path, batch_id)
             overwrite_batch(rejected, rejects_path, batch_id)
-            stats = batch.sparkSession.createDataFrame([(int(rows_read),)], "rows_read long")
+            stats = batch.sparkSession.createDataFrame([(int(read["rows"]),)], "rows_read long")
             overwrite_batch(stats, stats_path, batch_id)
         finally:
             parsed.unpersist()
