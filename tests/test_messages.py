@@ -10,6 +10,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from flowlens.functions import coerce_float_text
+from flowlens.functions.text import split_fields
 from flowlens.plans import ingest
 from flowlens.schema import FEATURES, TEXT_FIELDS
 from flowlens.sources import messages as msg
@@ -168,3 +170,19 @@ def test_late_arrivals_match_python(spark, scale):
         n, unparsed, late, worst = expected[row["destination"]]
         assert (row["messages"], row["unparsed"], row["late"]) == (n, unparsed, late)
         assert row["max_lag_seconds"] == (None if worst is None else pytest.approx(worst, abs=1e-6))
+
+
+def test_only_a_whole_object_is_a_message(spark):
+    """Values made up for the test: text after the object makes a message invalid, nested and quoted braces don't."""
+    values = ['{"Label":"a"}', '{"Label":"}"} ', '{"Label":"a","x":{"y":1}}', '{"Label":"a"} {"Label":"b"}', '{"Label":"a"} junk}', '{"Label":"a"} ] [ {}', '{"Label":"a"},{}', "null", None]
+    rows = [(0, i, None, value) for i, value in enumerate(values)]
+    messages = spark.createDataFrame(rows, "msg_partition int, msg_offset long, arrival_time timestamp, value string")
+    offsets = lambda df: sorted(r["msg_offset"] for r in df.collect())
+    assert offsets(msg.decode_flow_messages(messages)) == [0, 1, 2]
+    assert offsets(msg.quarantine_bad_messages(messages)) == [3, 4, 5, 6, 7, 8]
+
+
+def test_one_carriage_return_is_removed_and_numbers_end_where_the_text_does(spark):
+    rows = spark.createDataFrame([("a,b\r\r", "5\r"), ("a,b\r", "5\n"), ("a,b", " 5 ")], "line string, number string")
+    got = rows.select(split_fields(F.col("line")).alias("f"), coerce_float_text(F.col("number")).alias("n")).collect()
+    assert [(r["f"], r["n"]) for r in got] == [(["a", "b\r"], 0.0), (["a", "b"], 0.0), (["a", "b"], 5.0)]

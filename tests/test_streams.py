@@ -1,10 +1,16 @@
 """Streaming jobs against their SQL statements or the matching batch jobs."""
 
+import time
+
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from flowlens.plans import ingest, sql_statement, reports, streams
+from flowlens.sources.messages import decode_flow_messages
+from flowlens.sources.replay_lines import replay_csv_to_messages
+from flowlens.streaming import metrics, replay, scoring
 from tests.compare import duck, duck_rows, spark_rows
 from tests.conftest import tables_dir
 
@@ -61,8 +67,9 @@ def test_bounded_intake_respects_cap(spark):
     assert len(stats) > 1
 
 
-def test_distinct_sources_within_error(spark):
-    tables = tables_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_distinct_sources_within_error(spark, scale):
+    tables = tables_dir(scale)
     got = streams.stream_distinct_sources_per_server(spark, tables).toPandas()
     frame = pd.read_parquet(f"{tables}/flow_messages.parquet").drop_duplicates(["msg_partition", "msg_offset"])
     decoded = ingest.decode_flow_messages(spark, tables).select(
@@ -81,8 +88,6 @@ def test_distinct_sources_within_error(spark):
 
 
 def test_streaming_accuracy_snapshot_matches_running_totals(spark, tmp_path):
-    from flowlens.streaming import metrics
-
     tables = tables_dir("sf0.01")
     stream = metrics.scored_stream(spark, f"{tables}/scored_flows.parquet")
     classes = spark.read.parquet(f"{tables}/traffic_classes.parquet")
@@ -103,8 +108,6 @@ def test_streaming_accuracy_snapshot_matches_running_totals(spark, tmp_path):
 
 
 def test_rate_snapshots_with_lateness_bound_keep_in_time_rows(spark, tmp_path):
-    from flowlens.streaming import metrics
-
     tables = tables_dir("sf0.01")
     stream = metrics.scored_stream(spark, f"{tables}/scored_flows.parquet")
     out = str(tmp_path / "snap")
@@ -116,3 +119,64 @@ def test_rate_snapshots_with_lateness_bound_keep_in_time_rows(spark, tmp_path):
     bounded = metrics.read_rate_snapshots(spark, out, servers)
     unbounded = streams.publish_server_rate_snapshots(spark, tables)
     assert bounded.exceptAll(unbounded).count() == 0 and unbounded.exceptAll(bounded).count() == 0
+
+
+@pytest.fixture(scope="module")
+def scattered_log(spark, tmp_path_factory):
+    """The scored log in four files, newest rows first, to be read one per micro-batch; the oldest repeats some newer rows."""
+    log = str(tmp_path_factory.mktemp("log"))
+    scored = spark.read.parquet(f"{tables_dir('sf0.01')}/scored_flows.parquet")
+    quarter = F.ntile(4).over(Window.orderBy(F.desc("seq")))
+    numbered = scored.withColumn("part", quarter).cache()
+    for part in (1, 2, 3, 4):
+        rows = numbered.where((F.col("part") == part) | ((F.lit(part) == 4) & (F.col("part") == 1) & (F.col("seq") % 3 == 0)))
+        rows.drop("part").coalesce(1).write.mode("append").parquet(log)
+        time.sleep(1)  # the file source orders files by their time
+    numbered.unpersist()
+    return log
+
+
+def test_running_accuracy_counts_every_row_however_late(spark, scattered_log, tmp_path):
+    tables = tables_dir("sf0.01")
+    classes = spark.read.parquet(f"{tables}/traffic_classes.parquet")
+    out = str(tmp_path / "accuracy")
+    query = metrics.start_running_accuracy(metrics.scored_stream(spark, scattered_log, 1), classes, out, str(tmp_path / "ck"), {"availableNow": True})
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 4
+    assert spark_rows(metrics.read_running_accuracy(spark, out)) == spark_rows(streams.running_class_accuracy(spark, tables))
+
+
+def test_rate_snapshots_count_every_row_however_late(spark, scattered_log, tmp_path):
+    tables = tables_dir("sf0.01")
+    out = str(tmp_path / "rates")
+    metrics.start_rate_snapshots(metrics.scored_stream(spark, scattered_log, 1), out, str(tmp_path / "ck"), trigger={"availableNow": True}).awaitTermination()
+    servers = spark.read.parquet(f"{tables}/servers.parquet")
+    assert spark_rows(metrics.read_rate_snapshots(spark, out, servers)) == spark_rows(streams.publish_server_rate_snapshots(spark, tables))
+
+
+def test_message_of_two_batches_is_stored_once(spark, tmp_path):
+    tables = tables_dir("sf0.01")
+    log = str(tmp_path / "log")
+    messages = spark.read.parquet(f"{tables}/flow_messages.parquet").where("msg_offset < 40")
+    for _ in range(2):
+        messages.coalesce(1).write.mode("append").parquet(log)
+    paths = streams.score_stream_into(spark, tables, log, str(tmp_path / "out"), max_files_per_trigger=1)
+    stored = scoring.read_predictions(spark, paths["predictions"])
+    assert stored.count() == decode_flow_messages(messages).count() > 0
+    assert scoring.read_batch_stats(spark, paths["stats"]).count() == 2
+
+
+def test_replay_of_a_file_of_many_lines_loses_none(spark, tmp_path):
+    tables = tables_dir("sf0.01")
+    lines = spark.read.parquet(f"{tables}/flow_csv_lines.parquet")
+    name = lines.where("line_no = 5").orderBy("file_name").first()["file_name"]
+    some = [r["line"].rstrip("\r") for r in lines.where(F.col("file_name") == name).orderBy("line_no").limit(6).collect()]
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    (folder / "long.csv").write_text("\n".join([some[0], *(some[1 + i % 5] for i in range(25_000))]) + "\n")
+    read = replay.replay_file_stream(spark, str(folder))
+    replay.start_replay(read, str(tmp_path / "out"), str(tmp_path / "ck"), {"availableNow": True}).awaitTermination()
+    whole = spark.createDataFrame([("long.csv", i, line) for i, line in enumerate((folder / "long.csv").read_text().splitlines())], "file_name string, line_no long, line string")
+    replayed, expected = replay.read_replayed(spark, str(tmp_path / "out")), replay_csv_to_messages(whole)
+    assert replayed.count() == expected.count() > 0
+    assert replayed.exceptAll(expected).isEmpty()
