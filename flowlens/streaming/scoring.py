@@ -34,6 +34,10 @@ PREDICTION_COLUMNS = [
 ]
 
 
+# Keys of stored messages, declared because a table of rejects may have no rows, and so no schema, yet.
+STORED_KEYS_SCHEMA = "msg_partition int, msg_offset long, batch_id long"
+
+
 def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Flow messages from a parquet message log (a folder, or one file) as a stream."""
     reader = spark.readStream.schema(MESSAGES_SCHEMA)
@@ -90,7 +94,7 @@ def not_yet_stored(batch: DataFrame, tables: list[str], batch_id: int, first_off
     """
     for path in tables:
         if table_exists(batch.sparkSession, path):
-            earlier = read_batches(batch.sparkSession, path).where(
+            earlier = read_batches(batch.sparkSession, path, STORED_KEYS_SCHEMA).where(
                 (F.col("batch_id") < batch_id) & F.col("msg_offset").between(first_offset, last_offset)
             )
             batch = batch.join(earlier.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")

@@ -157,7 +157,7 @@ def test_rate_snapshots_count_every_row_however_late(spark, scattered_log, tmp_p
 def test_message_of_two_batches_is_stored_once(spark, tmp_path):
     tables = tables_dir("sf0.01")
     log = str(tmp_path / "log")
-    messages = spark.read.parquet(f"{tables}/flow_messages.parquet").where("msg_offset < 40")
+    messages = spark.read.parquet(f"{tables}/flow_messages.parquet").orderBy("msg_partition", "msg_offset").limit(300)
     for _ in range(2):
         messages.coalesce(1).write.mode("append").parquet(log)
     paths = streams.score_stream_into(spark, tables, log, str(tmp_path / "out"), max_files_per_trigger=1)
