@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Byte b is written as the character U+0100 + b, which no normalisation or white-space rule touches.
 _CHARACTERS = "".join(chr(0x100 + b) for b in range(256))
 _BYTE_OF_CHARACTER = {0x100 + b: b for b in range(256)}
-_REMEMBERED = 500_000
+_REMEMBERED = 150_000
 _LONGEST_REMEMBERED = 64
 
 
