@@ -161,6 +161,11 @@ def top_attacking_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.top_attacking_sources(_scored(spark, tables_dir))
 
 
+def server_attack_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each server's predicted attacks as incidents: start, end, number of flows and of sources."""
+    return traffic.server_attack_incidents(_scored(spark, tables_dir)).select("destination", "started_at", "ended_at", "attacks", "sources")
+
+
 def server_traffic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-period traffic, attacks and attack share per roster server."""
     return traffic.server_traffic_summary(_scored(spark, tables_dir), _servers(spark, tables_dir))

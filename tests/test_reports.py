@@ -38,6 +38,7 @@ REPORT_JOBS = {
     "server_rates_report": reports.server_rates_report,
     "confusion_counts": reports.confusion_counts,
     "attack_family_rates": reports.attack_family_rates,
+    "server_attack_incidents": reports.server_attack_incidents,
 }
 
 
