@@ -13,11 +13,11 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.numeric import clean_float
-from flowlens.schema import FEATURE_COLUMNS, FOREST_SEED, MAX_BINS, MAX_DEPTH, NUM_TREES, TEST_FRACTION
+from flowlens.schema import BENIGN_CLASS_ID, BENIGN_LABEL, FEATURE_COLUMNS, FOREST_SEED, MAX_BINS, MAX_DEPTH, NUM_TREES, TEST_FRACTION
 
 
 def cast_features(flows: DataFrame) -> DataFrame:
@@ -115,6 +115,12 @@ class FittedModel:
         return FittedModel(pipeline, list(pipeline.stages[2].getLabels()))
 
 
+def class_dictionary(spark: SparkSession, labels: list[str]) -> DataFrame:
+    """(class_id, label) of a model's labels, with benign traffic under the id that the reports take for it."""
+    attacks = [(i, label) for i, label in enumerate((l for l in labels if l != BENIGN_LABEL), BENIGN_CLASS_ID + 1)]
+    return spark.createDataFrame([(BENIGN_CLASS_ID, BENIGN_LABEL), *attacks], "class_id int, label string")
+
+
 def fit(train_rows: DataFrame, labels: list[str], seed: int = FOREST_SEED, num_trees: int = NUM_TREES) -> FittedModel:
     """Fit the forest on prepared training rows, kept in memory for the passes the fit makes."""
     data = train_rows.select("features", "target").persist()

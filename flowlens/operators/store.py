@@ -14,6 +14,23 @@ from pyspark.sql import functions as F
 from flowlens.schema import STORE_KEY
 
 
+def scored_flows(predictions: DataFrame, classes: DataFrame) -> DataFrame:
+    """Predictions stored by the scoring stream, with the columns that the reports read.
+
+    `seq` orders messages by arrival, partition and offset, and `prediction`
+    becomes the id that `classes` gives the predicted label.
+    """
+    ids = classes.select(F.col("class_id").cast("double").alias("_id"), F.col("label").alias("predicted_label"))
+    return predictions.join(F.broadcast(ids), "predicted_label", "left").select(
+        F.struct("arrival_time", "msg_partition", "msg_offset").alias("seq"),
+        "batch_id",
+        F.col("arrival_time").alias("written_at"),
+        *STORE_KEY,
+        "label",
+        F.col("_id").alias("prediction"),
+    )
+
+
 def distinct_seq(scored: DataFrame) -> DataFrame:
     """One row per `seq`: drops the copies a replayed batch wrote again.
 

@@ -66,6 +66,7 @@ MAX_BINS = 32
 FOREST_SEED = 123
 TEST_FRACTION = 0.25
 BENIGN_CLASS_ID = 0
+BENIGN_LABEL = "Benign"
 
 # Wide snapshot tables keep one rate column per roster slot, a to m.
 SLOT_COLUMNS: list[str] = list("abcdefghijklm")
@@ -92,11 +93,3 @@ MESSAGES_SCHEMA = T.StructType(
         T.StructField("value", T.StringType()),
     ]
 )
-
-CSV_LINES_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("line", T.StringType()),
-    ]
-)
