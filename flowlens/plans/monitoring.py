@@ -20,6 +20,7 @@ from flowlens.plans.training import fitted_model, model_path
 from flowlens.schema import HOT_THRESHOLD
 from flowlens.sources import replay_lines
 from flowlens.sources.messages import decode_flow_messages
+from flowlens.sources.sinks import written
 from flowlens.sources.tables import read_table, run_folder, table_path
 from flowlens.streaming import scoring
 from flowlens.streaming.snapshots import publish_rate_snapshots, published_rate_snapshots
@@ -50,8 +51,7 @@ def replay_files_to_accuracy_report(spark: SparkSession, tables_dir: str) -> Dat
     """
     lines = read_table(spark, tables_dir, "flow_csv_lines")
     folder = run_folder(spark, "replay-to-report")
-    rejected = replay_lines.check_replay_headers(lines).where(~F.coalesce("accepted", F.lit(False)))
-    rejected.select("file_name", "missing").write.parquet(f"{folder}/rejected_files")
+    replay_lines.rejected_files(lines).write.parquet(f"{folder}/rejected_files")
     messages = replay_lines.as_message_log(replay_lines.replay_csv_to_messages(lines))
     messages.write.parquet(f"{folder}/messages")
 
@@ -68,9 +68,7 @@ def train_from_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = model.score(rows.drop("features")).select(
         "file_name", "line_no", "label", "is_test", F.when(F.col("is_test"), F.col("predicted_label")).alias("predicted_label")
     )
-    path = f"{run_folder(spark, 'train-from-csv')}/predictions"
-    scored.write.parquet(path)
-    stored = spark.read.schema(scored.schema).parquet(path)
+    stored = written(scored, f"{run_folder(spark, 'train-from-csv')}/predictions")
     held_out = stored.where("is_test").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("predicted_label") == F.col("label")).alias("correct")).first()
     log.info("held-out accuracy: %d of %d lines", held_out["correct"], held_out["rows"])
     return stored

@@ -17,6 +17,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """`df` written as a new parquet table at `path` and read back from there."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def overwrite_batch(df: DataFrame, path: str, batch_id: int, column: str = "batch_id") -> None:
     """Write `df` as the partition `column=batch_id` of the parquet table at `path`."""
     (
