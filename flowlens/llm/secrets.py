@@ -2,7 +2,8 @@
 
 Fixed patterns find the first three. Values that follow a credential word are
 also priced by the guesses they would withstand, so that a real password is
-found whatever its alphabet, and a placeholder is not.
+found whatever its alphabet, and a placeholder is not. Where a fixed pattern
+stops inside such a value, the whole value is a finding too.
 """
 
 from __future__ import annotations
@@ -51,10 +52,13 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int, str]]:
         if credentials if kind == "assign" else "AKIA" in text if kind == "access" else _LONG_HEX.search(text):
             found += [(m.start(), m.end(), m.start(group), kind) for m in pattern.finditer(text) if len(m[group]) >= least]
     if credentials:
-        known = [(start, end) for start, end, _, _ in found]
+        known = [(secret, end) for _, end, secret, _ in found]
         for m in _CONTEXT.finditer(text):
-            if not any(start < m.end() and m.start() < end for start, end in known) and _is_password(m[1]):
-                found.append((m.start(), m.end(), m.start(1), "guess"))
+            start, end = m.span(1)
+            parts = [k for k in known if k[0] < end and start < k[1]]
+            # A value that the patterns find only in part is a secret up to its end, whatever it costs.
+            if not any(k[0] <= start and end <= k[1] for k in parts) and (parts or _is_password(m[1])):
+                found.append((m.start(), end, start, "guess"))
     return sorted(found, key=lambda f: (f[0], KINDS.index(f[3])))
 
 
