@@ -8,7 +8,8 @@ by brute force; dynamic programming finds the cheapest segmentation.
 from __future__ import annotations
 
 import re
-from math import log10
+from heapq import heappop, heappush
+from math import inf, log10
 
 #: Words that people build passwords from, most frequent first.
 COMMON_WORDS = (
@@ -33,18 +34,28 @@ _PER_PIECE = 0.3
 _YEARS, _DAYS = log10(120), log10(365 * 120)
 
 
-def guess_cost(value: str) -> float:
-    """Decimal logarithm of the guesses needed for `value`; 0 for an empty one."""
+def guess_cost(value: str, enough: float = inf) -> float:
+    """Decimal logarithm of the guesses needed for `value`; 0 for an empty one.
+
+    Costs from `enough` on all count as `enough`. With it, the time for a long
+    value hardly depends on its length, since dear beginnings aren't continued.
+    """
     folded = value.lower()
     plain = folded.translate(_LOOKALIKES)
-    best = [0.0] + [float("inf")] * len(value)
-    for start in range(len(value)):
+    best, waiting = {0: 0.0}, [0]
+    while waiting:
+        start = heappop(waiting)
+        if start == len(value):
+            return best[start]
         so_far = best[start] + _PER_PIECE * (start > 0)
-        for end in range(start + 1, len(value) + 1):  # brute force needs no table
-            best[end] = min(best[end], so_far + _PER_CHARACTER * (end - start))
-        for end, cost in _pieces(value, folded, plain, start):
-            best[end] = min(best[end], so_far + cost)
-    return best[-1]
+        by_force = int(min(len(value) - start, (enough - so_far) / _PER_CHARACTER))
+        plain_spans = [(start + n, _PER_CHARACTER * n) for n in range(1, by_force + 1)]
+        for end, cost in plain_spans + _pieces(value, folded, plain, start):
+            if so_far + cost < min(best.get(end, inf), enough):
+                if end not in best:
+                    heappush(waiting, end)
+                best[end] = so_far + cost
+    return enough
 
 
 def _pieces(value: str, folded: str, plain: str, start: int) -> list[tuple[int, float]]:
@@ -60,7 +71,7 @@ def _pieces(value: str, folded: str, plain: str, start: int) -> list[tuple[int,
         found.append((repeat.end(), _PER_CHARACTER * len(repeat[1]) + log10(len(repeat[0]) / len(repeat[1]))))
     for walk in _WALKS:
         at, end = walk.find(folded[start]), start
-        while at >= 0 and end < len(folded) and at + end - start < len(walk) and folded[end] == walk[at + end - start]:
+        while at >= 0 and end < len(value) and at + end - start < len(walk) and folded[end] == walk[at + end - start]:
             end += 1
         if end - start >= 3:
             found.append((end, log10(40 * (end - start))))

@@ -26,8 +26,9 @@ _PATTERNS = (
     ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     ("hex", re.compile(r"[0-9a-f]+"), 0, 24),
 )
+#: The word may end a longer name, such as db_pwd; only "pin" ends too many other words. A value in quotes ends with them.
 _CONTEXT = re.compile(
-    r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|pin|login|credentials?|auth|secret|token|(?:api|access|private)[\x20_-]?key)["']?(?:\x20is)?\x20*[:=]\x20*["']?([^\s"'<>,;]{6,100})""",
+    r"""(?:pass(?:word|wd|phrase|code)?|pwd|(?<![a-z])pin|(?-i:(?<=[a-z])Pin)|login|credentials?|auth|secret|token|(?:api|access|private)[\x20_-]?key)["']?(?:\x20is)?\x20*[:=]\x20*(?:"([^\s"]{6,})"|'([^\s']{6,})'|["']?([^\s"'<>,;]{6,}))""",
     re.I | re.A,
 )
 #: Every text with a match of the first or the context pattern holds one of these in lower case.
@@ -38,7 +39,7 @@ _CLASSES = tuple(map(re.compile, ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]")))
 
 def _is_password(value: str) -> bool:
     """Whether a value mixes kinds of characters, unlike a word of prose, and is hard to guess."""
-    return sum(bool(c.search(value)) for c in _CLASSES) >= 2 and guess_cost(value) >= HARD_TO_GUESS
+    return sum(bool(c.search(value)) for c in _CLASSES) >= 2 and guess_cost(value, HARD_TO_GUESS) >= HARD_TO_GUESS
 
 
 def find_secrets(text: str | None) -> list[tuple[int, int, int, str]]:
@@ -54,10 +55,10 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int, str]]:
     if credentials:
         known = [(secret, end) for _, end, secret, _ in found]
         for m in _CONTEXT.finditer(text):
-            start, end = m.span(1)
+            start, end = m.span(m.lastindex)
             parts = [k for k in known if k[0] < end and start < k[1]]
             # A value that the patterns find only in part is a secret up to its end, whatever it costs.
-            if not any(k[0] <= start and end <= k[1] for k in parts) and (parts or _is_password(m[1])):
+            if not any(k[0] <= start and end <= k[1] for k in parts) and (parts or _is_password(m[m.lastindex])):
                 found.append((m.start(), end, start, "guess"))
     return sorted(found, key=lambda f: (f[0], KINDS.index(f[3])))
 
