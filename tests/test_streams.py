@@ -180,3 +180,28 @@ def test_replay_of_a_file_of_many_lines_loses_none(spark, tmp_path):
     replayed, expected = replay.read_replayed(spark, str(tmp_path / "out")), replay_csv_to_messages(whole)
     assert replayed.count() == expected.count() > 0
     assert replayed.exceptAll(expected).isEmpty()
+
+
+def test_replay_lines_are_numbered_across_blocks(spark, tmp_path):
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    expected = set()
+    for name, n in (("a.csv", 5000), ("b.csv", 300)):
+        lines = [f"{i}," + "x" * (i % 37) + "\r" * (i % 2) for i in range(n)]
+        (folder / name).write_text("\n".join(lines) + "\n", newline="")
+        expected |= {(name, i, line) for i, line in enumerate(lines)}
+    numbered, blocks = [], []
+
+    def collect(batch, _):
+        blocks.append(batch.select("file_name", "block_start").distinct().count())
+        numbered.extend(tuple(r) for r in replay.number_lines(batch).collect())
+
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        read = replay.replay_file_stream(spark, str(folder), 2)
+        read.writeStream.foreachBatch(collect).option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start().awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert blocks[0] > 5
+    assert len(numbered) == len(expected) and set(numbered) == expected
