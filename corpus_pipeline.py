@@ -19,9 +19,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    copies = stored(jaccard_join.near_duplicates(docs).where("component_id <> doc_id").select("doc_id"), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of near copies.
+
+    Rows with the same id and text are one document, of which one row stays;
+    rows that share only the id are different documents.
+    """
+    rows = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    repeated = stored(rows.groupBy("_row").count().where("count > 1").select("_row"), "repeated-rows")
+    copies = stored(jaccard_join.near_duplicates(rows, "_row").where("component_id <> _row").select("_row"), "near-copies")
+    # Only repeated rows are gathered; all others stay where they are.
+    single = rows.join(repeated, "_row", "left_anti").unionByName(rows.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+    return single.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from flowlens.llm import chat_format, jaccard_join, phrase_index, url_filter
 from flowlens.llm.components import connected_components
 
@@ -148,3 +149,12 @@ def test_segments_with_many_values_become_wildcards(spark):
     templates = {r["path"]: r["template"] for r in url_filter.path_templates(urls).collect()}
     assert templates["/shop/w1/a12.html"] == "/shop/w*/a*.html"
     assert templates["/user/ab"] == "/user/*"
+
+
+def test_near_copies_are_dropped_by_row(spark):
+    """Texts made up for the test; two documents share the id 2, and only one of them is a copy."""
+    one, other, third = (" ".join(f"{w}{i}" for i in range(40)) for w in ("a", "b", "c"))
+    rows = [(1, one), (1, one), (2, one + " more"), (2, other), (3, third), (3, third), (3, third), (4, None), (4, None), (5, third)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=lambda r: r[0]) == [(1, one), (2, other), (3, third), (4, None)]
