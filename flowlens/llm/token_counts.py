@@ -8,56 +8,19 @@ each task's own cache, which asks the tokenizer library for what is missing.
 from __future__ import annotations
 
 import os
-from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flowlens.llm.batches import with_columns
 from flowlens.llm.byte_bpe import SPLIT_PATTERN
+from flowlens.llm.frequent import LONGEST, most_frequent
 
-#: Pre-tokens in the shared table, and counters that a task keeps and reports while it looks for them.
+#: Pre-tokens in the shared table, and those that a task's own cache remembers.
 FREQUENT = 20_000
-COUNTERS = 100_000
-REPORTED = 10_000
 _REMEMBERED = 300_000
-_LONGEST_KEY = 64
-
-
-class _Frequent(Counter):
-    """Counts of the most frequent pre-tokens in bounded memory: when full, all counts drop by the median."""
-
-    def add(self, pretokens: list[str]) -> None:
-        self.update(pretokens)
-        if len(self) > COUNTERS:
-            least = int(np.median(np.fromiter(self.values(), np.int64, len(self))))
-            kept = {p: n - least for p, n in self.items() if n > least and len(p) <= _LONGEST_KEY}
-            self.clear()
-            super().update(kept)
-
-
-def frequent_pretokens(docs: DataFrame, text: str = "text") -> list[str]:
-    """The (about) `FREQUENT` most frequent pre-tokens of all texts.
-
-    Each task reports at most `REPORTED` candidates with their counts, so the
-    rows that move depend on the number of tasks, not on that of pre-tokens.
-    """
-
-    def count(batches):
-        split = regex.compile(SPLIT_PATTERN).findall
-        seen = _Frequent()
-        for batch in batches:
-            for value in batch.column(0):
-                seen.add(split(value.as_py() or ""))
-        top = seen.most_common(REPORTED)
-        yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], names=["pretoken", "n"])
-
-    counts = docs.select(text).mapInArrow(count, "pretoken string, n long").groupBy("pretoken").agg(F.sum("n").alias("n"))
-    return [row["pretoken"] for row in counts.orderBy(F.desc("n"), "pretoken").limit(FREQUENT).collect()]
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", tokens: str = "n_tokens") -> DataFrame:
@@ -71,8 +34,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", token
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
     tokenizer = Tokenizer.from_str(definition)
-    pretokens = frequent_pretokens(docs, text)
-    lengths = np.array([len(tokenizer.encode(p, add_special_tokens=False).ids) for p in pretokens], np.uint16)
+    pretokens = most_frequent(docs.select(text), lambda: regex.compile(SPLIT_PATTERN).findall, FREQUENT)
+    lengths = np.array([len(tokenizer.encode(p, add_special_tokens=False).ids) for p in pretokens], np.uint32)
     table = spark.sparkContext.broadcast((definition, pretokens, lengths))
 
     def prepare():
@@ -89,7 +52,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", token
                     self.clear()
                     self.update(frequent)
                 n = len(library.encode(pretoken, add_special_tokens=False).ids)
-                if len(pretoken) <= _LONGEST_KEY:
+                if len(pretoken) <= LONGEST:
                     self[pretoken] = n
                 return n
 
