@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm import byte_bpe, chat_format, jaccard_join, language_id, phrase_index, quality_rules, secrets, token_counts, toxicity, url_filter
+from flowlens.llm import alignment, byte_bpe, chat_format, jaccard_join, language_id, phrase_index, quality_rules, secrets, token_counts, toxicity, url_filter
 from flowlens.llm.fitting import bounded_sample, in_training_folds
 from flowlens.sources.tables import read_table
 
@@ -155,3 +155,13 @@ def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to, named after its smallest id."""
     return jaccard_join.near_duplicates(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def align_document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document, and how usual its links are in the corpus."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    aligned = alignment.align_tokens(docs, _tokenizer("byte_bpe_50k.json", tokenizer_dir), _tokenizer("piece_bpe_32k.model", tokenizer_dir))
+    digest = F.when(F.col("n_groups") > 0, _hex_digest("groups")).otherwise("")
+    return alignment.weigh_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", "links", digest.alias("groups_sha256"))).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )

@@ -2,13 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.sources.tables import run_folder
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """`df` written once under the session's `spark.checkpoint.dir` and read back."""
-    path = f"{run_folder(df.sparkSession, name)}/table"
+    return _written(df, f"{run_folder(df.sparkSession, name)}/table")
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Steps:
+    """The tables that one run of an operator writes on its way to a result."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name = spark, name
+        self.folder = run_folder(spark, f"{name}-steps")
+        self.tables = 0
+
+    def stored(self, df: DataFrame) -> DataFrame:
+        self.tables += 1
+        return _written(df, f"{self.folder}/{self.tables}")
+
+    def finished(self, result: DataFrame) -> DataFrame:
+        """The result, stored; the tables of the steps before it are deleted."""
+        kept = stored(result, self.name)
+        place = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        place.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(place, True)
+        return kept
