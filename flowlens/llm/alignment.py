@@ -9,146 +9,164 @@ tokenizers end at the same byte, which gives the next shift.
 
 from __future__ import annotations
 
-import os
+import json
 import re
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from flowlens.llm.batches import with_columns
 from flowlens.llm.byte_bpe import SPLIT_PATTERN
 from flowlens.llm.storage import Steps
 
-_REMEMBERED = 150_000
-_LONGEST_REMEMBERED = 64
 _SPACE = "▁"
+_REMEMBERED, _LONGEST_REMEMBERED = 150_000, 64
 
 
-class _Pieces(dict):
-    """Token ids of parts of a text that are encoded by themselves; short ones are remembered."""
-
-    def encode(self, parts: list[str]) -> list[tuple[int, ...]]:
-        raise NotImplementedError
-
-    def learn(self, parts: set[str]) -> None:
-        if len(self) > _REMEMBERED:
-            self.clear()
-        new = list(parts - self.keys())
-        self.update(zip(new, self.encode(new), strict=True))
-
-    def forget_long(self, parts: set[str]) -> None:
-        for part in parts:
-            if len(part) > _LONGEST_REMEMBERED:
-                self.pop(part, None)
-
-    def of(self, texts: list[str]) -> list[np.ndarray]:
-        rows = [self.split(t) for t in texts]
-        distinct = set().union(*rows)
-        self.learn(distinct)
-        ids = [np.fromiter(chain.from_iterable(map(self.__getitem__, row)), np.int64) for row in rows]
-        self.forget_long(distinct)
-        return ids
+def _bytes_of_characters() -> dict[str, int]:
+    """The characters that byte-level vocabularies write for bytes: printable ones as they are, the others from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-class ByteLevelTokens(_Pieces):
-    """Tokens of a byte-level BPE `.json` file, which encodes each match of its split pattern by itself."""
+class ByteLevelTokens:
+    """Tokens of a byte-level BPE `.json` file whose ids are in the order of its merges."""
 
     def __init__(self, definition: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.split = regex.compile(SPLIT_PATTERN).findall
+        file = json.loads(definition)
+        added = {token["content"] for token in file["added_tokens"]}
         byte_of = _bytes_of_characters()
-        names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
-        self.bytes = [bytes(byte_of.get(c, 0) for c in name or "") for name in names]
-
-    def encode(self, parts: list[str]) -> list[tuple[int, ...]]:
-        return [tuple(e.ids) for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-
-
-class PieceTokens(_Pieces):
-    """Tokens of a sentencepiece `.model` file of which no piece goes on over a space, so that texts can be cut before spaces."""
+        ranks = {bytes(byte_of[c] for c in name): i for name, i in file["model"]["vocab"].items() if name not in added}
+        merged = [file["model"]["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in file["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the ids of the vocabulary are not in the order of its merges")
+        self.encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.bytes = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self.bytes[i] = token
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each after one space, in a row, and how many each text has."""
+        rows = [self.encoding.encode_ordinary(f" {text}") for text in texts]
+        return np.fromiter(chain.from_iterable(rows), np.int64), np.array(list(map(len, rows)), np.int64)
+
+
+class PieceTokens:
+    """Tokens of a sentencepiece `.model` file of which no piece goes on over a space.
+
+    So the words of a text can be encoded by themselves, each with the space
+    before it, and remembered. The library puts a space before what it encodes.
+    """
 
     def __init__(self, model: bytes):
-        super().__init__()
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.split = re.compile(r"\x20+[^\x20]*").findall
         names = [self.processor.id_to_piece(i) for i in range(self.processor.get_piece_size())]
         if any(re.search(f"[^{_SPACE}]{_SPACE}", name) for name in names):
             raise ValueError("the model has pieces with a space inside")
-        self.bytes = [
-            bytes([int(name[3:5], 16)]) if self.processor.is_byte(i) else name.replace(_SPACE, " ").encode() for i, name in enumerate(names)
-        ]
-
-    def encode(self, parts: list[str]) -> list[tuple[int, ...]]:
-        # The library puts a space before each text, and gives an empty one no token at all.
-        encoded = self.processor.encode([part[1:] for part in parts], num_threads=1)
-        return [tuple(ids) if part != " " else (self.processor.piece_to_id(_SPACE),) for part, ids in zip(parts, encoded, strict=True)]
-
-
-def _bytes_of_characters() -> dict[str, int]:
-    """The characters that byte-level vocabularies write for bytes: printable ones as they are, the others from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
-
-
-def align(ends_a: list[int], ends_b: list[int]) -> tuple[list[int], list[int], list[tuple[int, int, int]]]:
-    """Links and groups of two token lists by the bytes where their tokens end; both end at the same byte.
-
-    Links are the indexes in a and in b of all tokens that share bytes. Groups
-    are (index in a, index in b, links of the group) for the first tokens of
-    each, where a stretch of one-to-one groups is given as one entry with the
-    negative number of its groups.
+        self.bytes = [bytes([int(name[3:5], 16)]) if self.processor.is_byte(i) else name.replace(_SPACE, " ").encode() for i, name in enumerate(names)]
+        self.space = [self.processor.piece_to_id(_SPACE)]
+        self.known: dict[str, list[int]] = {}
+
+    def _words(self, text: str) -> list[str]:
+        words = text.split(" ")
+        # Neighbouring spaces may become one piece, so they stay together.
+        return words if "" not in words else [word[1:] for word in re.findall(r"\x20+[^\x20]*", f" {text}")]
+
+    def _ids(self, words: list[str]) -> list[list[int]]:
+        if len(self.known) > _REMEMBERED:
+            self.known.clear()
+        new = [word for word in words if word not in self.known]
+        self.known.update(zip(new, self.processor.encode(new, num_threads=1), strict=True))
+        self.known[""] = self.space
+        found = [self.known[word] for word in words]
+        for word in new:
+            if len(word) > _LONGEST_REMEMBERED:
+                del self.known[word]
+        return found
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each after one space, in a row, and how many each text has."""
+        rows = [self._words(text) for text in texts]
+        words = pa.array(chain.from_iterable(rows), pa.string()).dictionary_encode()
+        ids = pa.array(self._ids(words.dictionary.to_pylist()), pa.list_(pa.int64())).take(words.indices)
+        before = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy())])
+        return ids.flatten().to_numpy(), np.diff(before[np.cumsum([0, *map(len, rows)])])
+
+
+def align(ends_a: list[int], ends_b: list[int]) -> tuple[list[int], list[int]]:
+    """The least groups of tokens that cover the same bytes, given where the tokens of a and b end; both must end at the same byte.
+
+    For each group the numbers of tokens up to its end are returned, of a and of b.
     """
-    links_a, links_b, groups = [], [], []
+    cuts_a, cuts_b = [], []
     i = j = 0
     while i < len(ends_a):
-        length, step, growing = 0, 1, True
+        # While tokens match one to one, ends are equal at this shift: the probe doubles, then halves down to the last match.
+        step, growing = 2, True
+        first_i, first_j = i, j
         while step:
-            probed = ends_a[i + length : i + length + step]
-            if probed and probed == ends_b[j + length : j + length + step]:
-                length += len(probed)
+            probed = ends_a[i : i + step]
+            if probed and probed == ends_b[j : j + step]:
+                i += len(probed)
+                j += len(probed)
             else:
                 growing = False
             step = step * 2 if growing else step // 2
-        if length:
-            links_a += range(i, i + length)
-            links_b += range(j, j + length)
-            groups.append((i, j, -length))
-            i, j = i + length, j + length
+        cuts_a += range(first_i + 1, i + 1)
+        cuts_b += range(first_j + 1, j + 1)
         if i < len(ends_a):
-            first = (i, j, len(links_a))
-            while ends_a[i] != ends_b[j]:
-                links_a.append(i)
-                links_b.append(j)
-                if ends_a[i] < ends_b[j]:
+            a, b = ends_a[i], ends_b[j]
+            while a != b:
+                if a < b:
                     i += 1
+                    a = ends_a[i]
                 else:
                     j += 1
-            links_a.append(i)
-            links_b.append(j)
-            groups.append((first[0], first[1], len(links_a) - first[2]))
+                    b = ends_b[j]
             i, j = i + 1, j + 1
-    return links_a, links_b, groups
+            cuts_a.append(i)
+            cuts_b.append(j)
+    return cuts_a, cuts_b
+
+
+def linked_tokens(ends_a: np.ndarray, ends_b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Indexes in a and in b of all tokens that share bytes: both of a one-to-one group, and in others those between neighbouring ends."""
+    sizes = [np.diff(cuts, prepend=0) for cuts in (cuts_a, cuts_b)]
+    single = (sizes[0] == 1) & (sizes[1] == 1)
+    rest_a, rest_b = (np.flatnonzero(~np.repeat(single, size)) for size in sizes)
+    stops = np.union1d(ends_a[rest_a], ends_b[rest_b])
+    within = [rest[np.searchsorted(ends[rest], stops)] for rest, ends in ((rest_a, ends_a), (rest_b, ends_b))]
+    return np.concatenate([cuts_a[single] - 1, within[0]]), np.concatenate([cuts_b[single] - 1, within[1]])
+
+
+class _WrittenGroups:
+    """Groups of token ids as text, such as `a1,a2|b1;a3|b2`."""
+
+    _MARKS = (",", "|", ";", "")
 
+    def __init__(self, ids: int):
+        self.numbers = pa.array([f"{i}{mark}" for i in range(ids) for mark in self._MARKS], pa.string())
 
-def _written(groups: list[tuple[int, int, int]], a: list[str], b: list[str]) -> tuple[int, str]:
-    """The number of groups, and all of them as text: `a1,a2|b1;a3|b2`."""
-    out = []
-    starts = [*groups, (len(a), len(b), 0)]
-    for (i, j, n), (next_i, next_j, _) in zip(groups, starts[1:], strict=True):
-        if n < 0:
-            out += map("|".join, zip(a[i:next_i], b[j:next_j], strict=True))
-        else:
-            out.append(",".join(a[i:next_i]) + "|" + ",".join(b[j:next_j]))
-    return len(out), ";".join(out)
+    def write(self, ids: list[np.ndarray], cuts: list[np.ndarray], counts: list[np.ndarray]) -> pa.Array:
+        """One text for each document, of which `counts` gives the tokens of each side."""
+        sizes = [np.diff(cut, prepend=0) for cut in cuts]
+        codes = [side * len(self._MARKS) for side in ids]
+        codes[0][cuts[0] - 1] += self._MARKS.index("|")
+        codes[1][cuts[1] - 1] += self._MARKS.index(";")
+        last = np.cumsum(counts[1])[counts[1] > 0] - 1
+        codes[1][last] += self._MARKS.index("") - self._MARKS.index(";")
+        ordered = np.empty(len(codes[0]) + len(codes[1]), np.int64)
+        ordered[np.arange(len(codes[0])) + np.repeat(cuts[1] - sizes[1], sizes[0])] = codes[0]
+        ordered[np.arange(len(codes[1])) + np.repeat(cuts[0], sizes[1])] = codes[1]
+        offsets = np.concatenate([[0], np.cumsum(counts[0] + counts[1])]).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, self.numbers.take(pa.array(ordered))), "")
 
 
 ALIGNED = "n_a long, n_b long, n_groups long, `groups` string, links array<struct<a:int,b:int,times:int>>"
@@ -168,29 +186,33 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str, text: s
         shared = docs.sparkSession.sparkContext.broadcast((definition.read(), model.read()))
 
     def prepare():
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         sides = ByteLevelTokens(shared.value[0]), PieceTokens(shared.value[1])
-        lengths = [np.array([len(b) for b in side.bytes]) for side in sides]
-        names = [[str(i) for i in range(len(side.bytes))] for side in sides]
-        nothing = np.zeros(0, np.int64)
-
-        def compare(value: str, *ids: np.ndarray) -> tuple:
-            whole = value.encode()
-            if len(whole) == 1 or any(b"".join(map(side.bytes.__getitem__, i.tolist())) != whole for side, i in zip(sides, ids, strict=True)):
-                return 0, 0, 0, "", nothing, nothing
-            links_a, links_b, groups = align(*(np.cumsum(length[i]).tolist() for length, i in zip(lengths, ids, strict=True)))
-            pairs, times = np.unique(ids[0][links_a] << 32 | ids[1][links_b], return_counts=True)
-            return len(ids[0]), len(ids[1]), *_written(groups, *([name[k] for k in i.tolist()] for name, i in zip(names, ids, strict=True))), pairs, times
+        tables = [pa.array(side.bytes, pa.binary()) for side in sides]
+        lengths = [np.array(list(map(len, side.bytes))) for side in sides]
+        written = _WrittenGroups(max(map(len, tables)))
 
         def align_all(texts: pa.Array) -> list[pa.Array]:
-            spaced = [f" {t or ''}" for t in texts.to_pylist()]
-            rows = [compare(*row) for row in zip(spaced, *(side.of(spaced) for side in sides), strict=True)]
-            n_a, n_b, n_groups, groups, pairs, times = zip(*rows, strict=True)
-            offsets = np.cumsum([0, *map(len, pairs)], dtype=np.int32)
-            joined = np.concatenate(pairs)
-            fields = [joined >> 32, joined & 0xFFFFFFFF, np.concatenate(times)]
+            texts = texts.fill_null("")
+            encoded = [side.encode(texts.to_pylist()) for side in sides]
+            whole = pc.binary_join_element_wise(b"", texts.cast(pa.binary()), b" ")
+            usable = pc.binary_length(texts).to_numpy() > 0
+            for table, (ids, counts) in zip(tables, encoded, strict=True):
+                offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+                usable &= pc.equal(pc.binary_join(pa.ListArray.from_arrays(offsets, table.take(pa.array(ids))), b""), whole).to_numpy(zero_copy_only=False)
+            ids = [side[np.repeat(usable, counts)] for side, counts in encoded]
+            counts = [np.where(usable, counts, 0) for _, counts in encoded]
+
+            # The texts lie in a row, so that one pass aligns them all; a text's end is an end of both sides.
+            ends = [np.cumsum(length[side]) for length, side in zip(lengths, ids, strict=True)]
+            cuts = [np.array(c, np.int64) for c in align(*(e.tolist() for e in ends))]
+            documents = [np.repeat(np.arange(len(texts)), n) for n in counts]
+            links_a, links_b = linked_tokens(*ends, *cuts)
+            pairs, times = np.unique(documents[0][links_a] << 48 | ids[0][links_a] << 24 | ids[1][links_b], return_counts=True)
+            fields = [pairs >> 24 & 0xFFFFFF, pairs & 0xFFFFFF, times]
             links = pa.StructArray.from_arrays([pa.array(f.astype(np.int32)) for f in fields], names=["a", "b", "times"])
-            return [*(pa.array(n, pa.int64()) for n in (n_a, n_b, n_groups)), pa.array(groups, pa.string()), pa.ListArray.from_arrays(offsets, links)]
+            link_offsets = np.searchsorted(pairs >> 48, np.arange(len(texts) + 1)).astype(np.int32)
+            n_groups = np.bincount(documents[0][cuts[0] - 1], minlength=len(texts))
+            return [*(pa.array(n, pa.int64()) for n in (*counts, n_groups)), written.write(ids, cuts, counts), pa.ListArray.from_arrays(link_offsets, links)]
 
         return align_all
 

@@ -82,7 +82,7 @@ class _PretokenIds(dict):
         """Encode the pre-tokens that aren't known yet, all in one call."""
         if len(self) > _REMEMBERED:
             self.clear()
-        new = list(pretokens - self.keys())
+        new = [p for p in pretokens if p not in self]
         pieces = [_as_characters(p.encode()) for p in new]
         for pretoken, piece, ids in zip(new, pieces, self.processor.encode(pieces, num_threads=1), strict=True):
             self[pretoken] = self.whole.get(piece) or tuple([i - 1 for i in ids])

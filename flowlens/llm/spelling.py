@@ -11,7 +11,7 @@ scanning it gives each word its near ones without writing out pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.llm.storage import Steps
@@ -25,16 +25,20 @@ _END = "$"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def long_words(text: Column) -> Column:
-    """The words of a text that are long enough to count, in order, with A-Z in lower case; none in a null text."""
-    found = F.regexp_extract_all(text, F.lit(f"{_LETTER}{{{SHORTEST_WORD},}}"), F.lit(0))
-    return F.transform(found, lambda word: F.translate(word, _UPPER, _LOWER))
+def long_words(docs: DataFrame, text: str = "text") -> DataFrame:
+    """`docs` with a row and a column `word` for each word that is long enough to count, in place of `text`; a null text has none.
+
+    Only A-Z are turned into lower case.
+    """
+    found = F.regexp_extract_all(F.col(text), F.lit(f"{_LETTER}{{{SHORTEST_WORD},}}"), F.lit(0))
+    kept = [c for c in docs.columns if c not in (text, "word")]
+    return docs.select(*kept, F.explode(found).alias("_word")).select(*kept, F.translate("_word", _UPPER, _LOWER).alias("word"))
 
 
-def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(word, n) for the long words that occur more than once in all texts together."""
-    words = docs.select(F.explode(long_words(F.col(text))).alias("word"))
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_OCCURRENCES)
+def count_words(words: DataFrame) -> DataFrame:
+    """(word, n) for the long ones of `words` (one row per occurrence) that occur more than once."""
+    long = words.where(F.length("word") >= SHORTEST_WORD)
+    return long.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_OCCURRENCES)
 
 
 def _rotations(counts: DataFrame) -> DataFrame:
@@ -89,16 +93,16 @@ def _roots(forms: DataFrame, steps: Steps) -> DataFrame:
             return roots
 
 
-def spelling_variants(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(word, form, root, n, n_near, form_n) for each long word that occurs more than once in all texts.
+def spelling_variants(words: DataFrame) -> DataFrame:
+    """(word, form, root, n, n_near, form_n) for each long word that has more than one row in `words`, such as those of `long_words`.
 
     `form` is the near word with most occurrences if it has ten times those of
     the word, else null; `root` is where following forms ends, the word itself
     if it has none. Null and empty texts have no words, and repeated rows count
     as often as they occur.
     """
-    steps = Steps(docs.sparkSession, "spelling-variants")
-    counts = steps.stored(count_words(docs, text))
+    steps = Steps(words.sparkSession, "spelling-variants")
+    counts = steps.stored(count_words(words))
     usual = F.col("near.n") >= FORM_RATIO * F.col("n")
     judged = steps.stored(
         counts.join(near_words(counts), "word", "left").select(

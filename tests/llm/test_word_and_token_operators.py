@@ -4,6 +4,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ def test_variants_follow_their_forms(spark):
     """Texts with misspellings made up for the test."""
     texts = ["Separate " * 300, "seperate, " * 25 + "seperatee seperatee", "SEPARATE1separate", "single short words", None, "", "Übermut übermut übermut", "separat separat"]
     docs = spark.createDataFrame([(t, "x") for t in texts], "text string, word string")
-    rows = {r["word"]: tuple(r)[1:] for r in spelling.spelling_variants(docs).collect()}
+    rows = {r["word"]: tuple(r)[1:] for r in spelling.spelling_variants(spelling.long_words(docs)).collect()}
     assert rows == {
         "separate": (None, "separate", 302, 2, None),
         "seperate": ("separate", "separate", 25, 2, 302),
@@ -46,7 +47,7 @@ def test_variants_follow_their_forms(spark):
         "separat": ("separate", "separate", 2, 1, 302),
         "übermut": (None, "übermut", 2, 0, None),
     }
-    assert spelling.spelling_variants(docs.where("false")).isEmpty()
+    assert spelling.spelling_variants(spelling.long_words(docs.where("false"))).isEmpty()
 
 
 def groups_by_bytes(ends_a, ends_b):
@@ -62,13 +63,12 @@ def test_alignment_of_ends_matches_brute_force():
         dense = chance.random()
         shared = {e for e in range(1, last) if chance.random() < dense}
         ends = [sorted({last} | shared | {e for e in range(1, last) if chance.random() < 0.1}) for _ in range(2)]
-        links_a, links_b, groups = alignment.align(*ends)
+        cuts = alignment.align(*ends)
+        assert list(zip(*cuts)) == [(left[-1] + 1, right[-1] + 1) for left, right in groups_by_bytes(*ends)]
+        links = alignment.linked_tokens(*(np.array(x) for x in (*ends, *cuts)))
         starts = [[0, *e] for e in ends]
         overlap = lambda i, j: max(starts[0][i], starts[1][j]) < min(ends[0][i], ends[1][j])
-        assert list(zip(links_a, links_b)) == [(i, j) for i in range(len(ends[0])) for j in range(len(ends[1])) if overlap(i, j)]
-        expected = groups_by_bytes(*ends)
-        numbers = [[str(i) for i in range(len(e))] for e in ends]
-        assert alignment._written(groups, *numbers) == (len(expected), ";".join("|".join(",".join(map(str, side)) for side in group) for group in expected))
+        assert sorted(zip(*(side.tolist() for side in links))) == [(i, j) for i in range(len(ends[0])) for j in range(len(ends[1])) if overlap(i, j)]
 
 
 @pytest.mark.skipif(not TOKENIZERS, reason="needs tokenizer files")
