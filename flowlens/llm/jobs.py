@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm import alignment, byte_bpe, chat_format, jaccard_join, language_id, phrase_index, quality_rules, secrets, token_counts, toxicity, url_filter
+from flowlens.llm import alignment, byte_bpe, chat_format, jaccard_join, language_id, phrase_index, quality_rules, repeats, secrets, token_counts, toxicity, url_filter
 from flowlens.llm.fitting import bounded_sample, in_training_folds
 from flowlens.sources.tables import read_table
 
@@ -165,3 +165,15 @@ def align_document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: s
     return alignment.weigh_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", "links", digest.alias("groups_sha256"))).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that stand earlier in the corpus, as a digest with its sizes."""
+    cleaned = repeats.remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cleaned.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        _hex_digest("kept").alias("kept_sha256"),
+    )
