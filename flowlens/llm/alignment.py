@@ -27,6 +27,8 @@ from flowlens.llm.storage import Steps
 
 _SPACE = "▁"
 _REMEMBERED, _LONGEST_REMEMBERED = 150_000, 64
+#: Most stretches of one-to-one tokens are shorter than the first probe would be.
+_COMPARED_SINGLY = 8
 
 
 def _bytes_of_characters() -> dict[str, int]:
@@ -95,45 +97,61 @@ class PieceTokens:
         """The ids of all texts, each after one space, in a row, and how many each text has."""
         rows = [self._words(text) for text in texts]
         words = pa.array(chain.from_iterable(rows), pa.string()).dictionary_encode()
-        ids = pa.array(self._ids(words.dictionary.to_pylist()), pa.list_(pa.int64())).take(words.indices)
+        distinct = self._ids(words.dictionary.to_pylist())
+        offsets = np.cumsum([0, *map(len, distinct)], dtype=np.int32)
+        ids = pa.ListArray.from_arrays(offsets, pa.array(np.fromiter(chain.from_iterable(distinct), np.int64, offsets[-1]))).take(words.indices)
         before = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy())])
         return ids.flatten().to_numpy(), np.diff(before[np.cumsum([0, *map(len, rows)])])
 
 
-def align(ends_a: list[int], ends_b: list[int]) -> tuple[list[int], list[int]]:
-    """The least groups of tokens that cover the same bytes, given where the tokens of a and b end; both must end at the same byte.
+def irregular_groups(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int, int, int]]:
+    """The groups in which tokens of a and b don't match one to one, given where tokens end; both must end at the same byte.
 
-    For each group the numbers of tokens up to its end are returned, of a and of b.
+    A group is given by its first and last token in a and those in b.
     """
-    cuts_a, cuts_b = [], []
+    found = []
+    a, b = [*ends_a, -1], [*ends_b, -2]
     i = j = 0
-    while i < len(ends_a):
-        # While tokens match one to one, ends are equal at this shift: the probe doubles, then halves down to the last match.
-        step, growing = 2, True
-        first_i, first_j = i, j
-        while step:
-            probed = ends_a[i : i + step]
-            if probed and probed == ends_b[j : j + step]:
-                i += len(probed)
-                j += len(probed)
+    while True:
+        # While tokens match one to one, ends are equal at this shift. After a few of them the probe doubles, then halves down to the last match.
+        singly = i + _COMPARED_SINGLY
+        while a[i] == b[j]:
+            i += 1
+            j += 1
+            if i == singly:
+                step, growing = _COMPARED_SINGLY, True
+                while step:
+                    if a[i : i + step] == b[j : j + step]:
+                        i, j = i + step, j + step
+                    else:
+                        growing = False
+                    step = step * 2 if growing else step // 2
+        if a[i] < 0:
+            return found
+        first_a, first_b = i, j
+        x, y = a[i], b[j]
+        while x != y:
+            if x < y:
+                i += 1
+                x = a[i]
             else:
-                growing = False
-            step = step * 2 if growing else step // 2
-        cuts_a += range(first_i + 1, i + 1)
-        cuts_b += range(first_j + 1, j + 1)
-        if i < len(ends_a):
-            a, b = ends_a[i], ends_b[j]
-            while a != b:
-                if a < b:
-                    i += 1
-                    a = ends_a[i]
-                else:
-                    j += 1
-                    b = ends_b[j]
-            i, j = i + 1, j + 1
-            cuts_a.append(i)
-            cuts_b.append(j)
-    return cuts_a, cuts_b
+                j += 1
+                y = b[j]
+        found.append((first_a, i, first_b, j))
+        i += 1
+        j += 1
+
+
+def align(ends_a: np.ndarray, ends_b: np.ndarray) -> list[np.ndarray]:
+    """The least groups of tokens that cover the same bytes: how many tokens there are up to the end of each group, of a and of b."""
+    irregular = np.array(irregular_groups(ends_a.tolist(), ends_b.tolist()), np.int64).reshape(-1, 4)
+    cuts = []
+    for ends, first, last in ((ends_a, *irregular.T[:2]), (ends_b, *irregular.T[2:])):
+        inside = np.zeros(len(ends), np.int8)
+        inside[first] += 1
+        inside[last] -= 1
+        cuts.append(np.flatnonzero(np.cumsum(inside, dtype=np.int8) == 0) + 1)
+    return cuts
 
 
 def linked_tokens(ends_a: np.ndarray, ends_b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -204,7 +222,7 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str, text: s
 
             # The texts lie in a row, so that one pass aligns them all; a text's end is an end of both sides.
             ends = [np.cumsum(length[side]) for length, side in zip(lengths, ids, strict=True)]
-            cuts = [np.array(c, np.int64) for c in align(*(e.tolist() for e in ends))]
+            cuts = align(*ends)
             documents = [np.repeat(np.arange(len(texts)), n) for n in counts]
             links_a, links_b = linked_tokens(*ends, *cuts)
             pairs, times = np.unique(documents[0][links_a] << 48 | ids[0][links_a] << 24 | ids[1][links_b], return_counts=True)

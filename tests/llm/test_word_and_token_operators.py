@@ -63,9 +63,9 @@ def test_alignment_of_ends_matches_brute_force():
         dense = chance.random()
         shared = {e for e in range(1, last) if chance.random() < dense}
         ends = [sorted({last} | shared | {e for e in range(1, last) if chance.random() < 0.1}) for _ in range(2)]
-        cuts = alignment.align(*ends)
+        cuts = alignment.align(*map(np.array, ends))
         assert list(zip(*cuts)) == [(left[-1] + 1, right[-1] + 1) for left, right in groups_by_bytes(*ends)]
-        links = alignment.linked_tokens(*(np.array(x) for x in (*ends, *cuts)))
+        links = alignment.linked_tokens(*map(np.array, (*ends, *cuts)))
         starts = [[0, *e] for e in ends]
         overlap = lambda i, j: max(starts[0][i], starts[1][j]) < min(ends[0][i], ends[1][j])
         assert sorted(zip(*(side.tolist() for side in links))) == [(i, j) for i in range(len(ends[0])) for j in range(len(ends[1])) if overlap(i, j)]
