@@ -209,6 +209,7 @@ def repeated_spans(texts: DataFrame, steps: Steps) -> DataFrame:
     runs = steps.stored(_runs(texts))
     again = steps.stored(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("anchor"))
     shared = steps.stored(runs.join(again, "anchor"))
+    steps.delete(runs, again)
     contents = steps.stored(shared.groupBy("anchor", "content").agg(F.min(F.struct("doc", "start", "windows")).alias("first"), F.count(F.lit(1)).alias("n")))
     equal = shared.join(contents.where("n > 1").select("anchor", "content", "first"), ["anchor", "content"])
     copied = equal.where(F.struct("doc", "start", "windows") > F.col("first")).select("doc", "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("end"))

@@ -23,15 +23,23 @@ class Steps:
     def __init__(self, spark: SparkSession, name: str):
         self.spark, self.name = spark, name
         self.folder = run_folder(spark, f"{name}-steps")
-        self.tables = 0
+        self.tables: list[DataFrame] = []
 
     def stored(self, df: DataFrame) -> DataFrame:
-        self.tables += 1
-        return _written(df, f"{self.folder}/{self.tables}")
+        self.tables.append(_written(df, f"{self.folder}/{len(self.tables)}"))
+        return self.tables[-1]
+
+    def delete(self, *tables: DataFrame) -> None:
+        """Free the space of tables that no later step reads."""
+        for table in tables:
+            self._delete(f"{self.folder}/{next(i for i, own in enumerate(self.tables) if own is table)}")
 
     def finished(self, result: DataFrame) -> DataFrame:
         """The result, stored; the tables of the steps before it are deleted."""
         kept = stored(result, self.name)
-        place = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
-        place.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(place, True)
+        self._delete(self.folder)
         return kept
+
+    def _delete(self, path: str) -> None:
+        place = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(place, True)
