@@ -202,59 +202,46 @@ def rank_slot_accuracy(scored: DataFrame, classes: DataFrame, k: int = TOP_K) ->
     ).withColumn("accuracy", format_percent(F.col("cum_correct"), F.col("cum_total")))
 
 
-def accuracy_snapshots(scored: DataFrame, classes: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Cumulative per-label accuracy after every batch, for the k largest labels and their sum.
-
-    The per-(batch, label) counts are computed once and pinned with a
-    checkpoint in the shared checkpoint folder, so the log is read once
-    although the counts feed three branches. Each label is carried from the
-    first batch it appears in; its running totals are summed per label in
-    batch order. The list of labels, one row each, is the one the classifier
-    holds in memory too, so it is the side that is sent around.
+def cumulative_label_counts(scored: DataFrame, classes: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """(batch_id, label, correct, total) after each batch of `scored`, for every label seen so far.
+
+    `earlier` has the same counts after the batch before, from which they go
+    on; so only the rows of new batches are read. Null labels are left out,
+    though a batch of nothing else still repeats the counts before it.
     """
-    from flowlens.sources.tables import work_root
-
-    work_root(scored.sparkSession)
-    all_counts = _per_batch_label_counts(scored, classes).checkpoint(eager=True)
-    counts = all_counts.where(F.col("label").isNotNull())
-    first_seen = counts.groupBy("label").agg(F.min("batch_id").alias("first_batch"))
-    labels_side = F.broadcast(first_seen)
-    batches = all_counts.select("batch_id").distinct()
-    grid = batches.join(labels_side, batches["batch_id"] >= labels_side["first_batch"]).select("batch_id", "label")
+    counts = _per_batch_label_counts(scored, classes).select("batch_id", "label", "total", "correct")
+    by_batch = counts.groupBy("batch_id").agg(F.collect_list(F.when(F.col("label").isNotNull(), F.struct("label", "total", "correct"))).alias("_new"))
+    labels = counts.where(F.col("label").isNotNull()).groupBy("label").agg(F.min("batch_id").alias("_first"))
+    if earlier is not None:
+        before = earlier.select("label", F.col("total").alias("_total"), F.col("correct").alias("_correct"))
+        labels = labels.join(before, "label", "full")
+    else:
+        labels = labels.withColumns({"_total": F.lit(0).cast("long"), "_correct": F.lit(0).cast("long")})
+    # Every batch gets a row for every label, which is what a snapshot ranks.
+    grid = by_batch.join(labels, F.col("_total").isNotNull() & (F.col("_total") > 0) | (F.col("batch_id") >= F.col("_first")))
+    own = F.get(F.filter("_new", lambda n: n["label"] == F.col("label")), F.lit(0))
     running = Window.partitionBy("label").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cumulative = (
-        grid.join(counts, ["batch_id", "label"], "left")
-        .select(
-            "batch_id",
-            "label",
-            F.sum(F.coalesce("correct", F.lit(0))).over(running).cast("long").alias("correct"),
-            F.sum(F.coalesce("total", F.lit(0))).over(running).cast("long").alias("total"),
-        )
-    )
-    ranked = cumulative.withColumn(
-        "rank",
-        F.row_number().over(Window.partitionBy("batch_id").orderBy(F.col("total").desc(), F.col("label").asc())),
-    ).where(F.col("rank") <= k)
+    carried = lambda name: (F.sum(F.coalesce(F.col(f"_own.{name}"), F.lit(0))).over(running) + F.coalesce(F.col(f"_{name}"), F.lit(0))).cast("long").alias(name)
+    return grid.withColumn("_own", own).select("batch_id", "label", carried("correct"), carried("total"))
+
+
+def ranked_snapshots(cumulative: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Per batch the k labels with most rows so far, ranked, and their sum under rank k + 1."""
+    order = Window.partitionBy("batch_id").orderBy(F.col("total").desc(), F.col("label").asc())
+    ranked = cumulative.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("batch_id", "rank", "label", "correct", "total")
     overall = ranked.groupBy("batch_id").agg(
-        F.lit(k + 1).alias("rank"),
-        F.lit(None).cast("string").alias("label"),
-        F.sum("correct").cast("long").alias("correct"),
-        F.sum("total").cast("long").alias("total"),
+        F.lit(k + 1).alias("rank"), F.lit(None).cast("string").alias("label"), F.sum("correct").cast("long").alias("correct"), F.sum("total").cast("long").alias("total")
     )
-    return (
-        ranked.select("batch_id", "rank", "label", "correct", "total")
-        .unionByName(overall)
-        .select(
-            "batch_id",
-            F.col("rank").cast("int").alias("rank"),
-            "label",
-            "correct",
-            "total",
-            format_percent(F.col("correct"), F.col("total")).alias("accuracy"),
-        )
+    return ranked.unionByName(overall).select(
+        "batch_id", F.col("rank").cast("int").alias("rank"), "label", "correct", "total", format_percent(F.col("correct"), F.col("total")).alias("accuracy")
     )
 
 
+def accuracy_snapshots(scored: DataFrame, classes: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Cumulative per-label accuracy after every batch, for the k largest labels and their sum."""
+    return ranked_snapshots(cumulative_label_counts(scored, classes), k)
+
+
 def running_class_accuracy(rows: DataFrame) -> DataFrame:
     """Per true label: total rows and correct rows, with percent text.
 

@@ -11,13 +11,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flowlens.operators import accuracy
 from flowlens.plans.training import saved_model
 from flowlens.schema import INTAKE_PER_PARTITION
-from flowlens.sources.sinks import publish_message_log, read_batches, table_exists, write_by_batch
+from flowlens.sources.sinks import publish_message_log, read_batches, table_exists
 from flowlens.sources.tables import read_table, run_folder, table_path
-from flowlens.streaming import metrics, scoring
+from flowlens.streaming import latest, metrics, scoring
+from flowlens.streaming.snapshots import publish_accuracy, published_accuracy
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -114,10 +115,28 @@ def stream_distinct_sources_per_server(spark: SparkSession, tables_dir: str) ->
     return metrics.read_distinct_sources(spark, out)
 
 
-def publish_accuracy_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write one cumulative accuracy snapshot per scored batch, keyed by batch_id, and read them back."""
+def publish_accuracy_snapshots(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Append one cumulative accuracy snapshot per scored batch, and read all back.
+
+    With the `folder` of an earlier run only batches after its last one are
+    read and written.
+    """
+    folder = folder or run_folder(spark, "accuracy-snapshots")
     scored = read_table(spark, tables_dir, "scored_flows")
-    classes = read_table(spark, tables_dir, "traffic_classes")
-    out = os.path.join(run_folder(spark, "accuracy-snapshots"), "snapshots")
-    write_by_batch(accuracy.accuracy_snapshots(scored, classes), out)
-    return read_batches(spark, out).select("batch_id", "rank", "label", "correct", "total", "accuracy")
+    done = published_accuracy(spark, folder).agg(F.max("batch_id")).first()[0]
+    new = scored if done is None else scored.where(F.col("batch_id") > done)
+    publish_accuracy(new, read_table(spark, tables_dir, "traffic_classes"), folder)
+    return published_accuracy(spark, folder)
+
+
+def stream_latest_predictions(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Classify the message stream into a store with one row per flow key, compact it, and show it as its readers see it.
+
+    With the `folder` of an earlier run the stream goes on where that one ended.
+    """
+    folder = folder or run_folder(spark, "latest-predictions")
+    store = latest.latest_store(spark, f"{folder}/store")
+    stream = scoring.message_stream(spark, table_path(tables_dir, "flow_messages"))
+    _run(latest.start_latest_predictions(stream, saved_model(spark, tables_dir), store, f"{folder}/checkpoint", AVAILABLE_NOW))
+    store.compact(latest.newest_message)
+    return latest.read_latest(store)

@@ -1,13 +1,14 @@
-"""Rate snapshots of stored predictions, in the wide layout that the server reports read."""
+"""Snapshots that are appended as batches are scored: server rates in the wide layout that reports read, and running accuracy."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.operators.accuracy import cumulative_label_counts, ranked_snapshots
 from flowlens.operators.traffic import pivot_server_rates, with_event_time
 from flowlens.schema import RATE_WINDOW_SECONDS, SLOT_COLUMNS
-from flowlens.sources.sinks import latest_by_batch, overwrite_batch, read_batches, table_exists
+from flowlens.sources.sinks import latest_by_batch, overwrite_batch, read_batches, table_exists, write_by_batch
 
 #: Declared, because a batch without timed rows leaves no file to take a schema from.
 SNAPSHOT_SCHEMA = ", ".join(["series string", "t timestamp", *(f"{slot} double" for slot in SLOT_COLUMNS), "batch_id long"])
@@ -35,3 +36,36 @@ def publish_rate_snapshots(scored: DataFrame, servers: DataFrame, path: str, sec
         timed = timed.join(timed.where(F.col("batch_id") > done).select("_window").distinct(), "_window", "left_semi")
     wide = pivot_server_rates(timed.drop("_window", "event_time"), servers, seconds)
     overwrite_batch(wide.select("series", F.col("window_end").alias("t"), *SLOT_COLUMNS), path, newest)
+
+
+TOTALS_SCHEMA = "label string, correct long, total long, batch_id long"
+ACCURACY_SCHEMA = "rank int, label string, correct long, total long, accuracy string, batch_id long"
+
+
+def published_accuracy(spark: SparkSession, path: str) -> DataFrame:
+    """All accuracy snapshots at `path`: up to seven rows for each batch."""
+    snapshots = f"{path}/snapshots"
+    rows = read_batches(spark, snapshots, ACCURACY_SCHEMA) if table_exists(spark, snapshots) else spark.createDataFrame([], ACCURACY_SCHEMA)
+    return rows.select("batch_id", "rank", "label", "correct", "total", "accuracy")
+
+
+def publish_accuracy(scored: DataFrame, classes: DataFrame, path: str) -> None:
+    """Write the accuracy snapshot of each batch in `scored`, which holds one batch or several that follow each other.
+
+    The counts of every label after each batch are kept beside the snapshots
+    and carried on, so that only the rows of these batches are read. Publishing
+    a batch again rewrites its own snapshot and no other.
+    """
+    spark, totals = scored.sparkSession, f"{path}/totals"
+    span = scored.agg(F.min("batch_id").alias("first"), F.max("batch_id").alias("last")).first()
+    if span["first"] is None:
+        return
+    earlier = None
+    if table_exists(spark, totals):
+        before = read_batches(spark, totals, TOTALS_SCHEMA).where(F.col("batch_id") < span["first"])
+        newest = before.agg(F.max("batch_id")).first()[0]
+        earlier = before.where(F.col("batch_id") == newest) if newest is not None else None
+    write_by_batch(cumulative_label_counts(scored, classes, earlier), totals)
+    if table_exists(spark, totals):
+        counted = read_batches(spark, totals, TOTALS_SCHEMA).where(F.col("batch_id").between(span["first"], span["last"]))
+        write_by_batch(ranked_snapshots(counted), f"{path}/snapshots")
