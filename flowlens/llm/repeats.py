@@ -232,7 +232,7 @@ def remove_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text") ->
     stay whole. `removed` is empty where nothing goes.
     """
     steps = Steps(docs.sparkSession, "repeats")
-    key = F.struct(F.col(doc).alias("id"), F.xxhash64(text).alias("text"))
+    key = F.struct(F.col(doc).alias("id"), F.hash(text).alias("text"))
     spans = repeated_spans(docs.select(key.alias("doc"), F.col(text).alias("text")), steps)
 
     def prepare():

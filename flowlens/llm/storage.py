@@ -27,6 +27,8 @@ class Steps:
 
     def stored(self, df: DataFrame) -> DataFrame:
         self.tables.append(_written(df, f"{self.folder}/{len(self.tables)}"))
+        # Spark deletes the shuffle files of a finished step once its plan is collected on the driver.
+        self.spark._jvm.System.gc()
         return self.tables[-1]
 
     def delete(self, *tables: DataFrame) -> None:
