@@ -59,11 +59,18 @@ def _is_attachment(part: Column) -> Column:
 def flatten_parts(parts: Column) -> Column:
     """One text for a list of parts: text escaped, each attachment as `<|type:place|>` with its place in the list.
 
-    Parts of another type, or of none, count as text; null lists and texts are empty.
+    Neighbouring texts are joined before they are escaped, so that they can't
+    form a control string together. Parts of another type, or of none, count
+    as text; null lists and texts are empty.
     """
-    placeholder = lambda part, place: F.concat(F.lit("<|"), part["type"], F.lit(":"), place.cast("string"), F.lit("|>"))
-    visited = F.transform(parts, lambda part, place: F.when(_is_attachment(part), placeholder(part, place)).otherwise(escape(F.coalesce(part["text"], F.lit("")))))
-    return F.coalesce(F.array_join(visited, ""), F.lit(""))
+    placeholder = lambda part: F.concat(F.lit("<|"), part["type"], F.lit(":"), part["place"].cast("string"), F.lit("|>"))
+    placed = F.transform(parts, lambda part, place: F.struct(part["type"].alias("type"), part["text"].alias("text"), place.alias("place")))
+    state = lambda done, open_text: F.struct(done.alias("done"), open_text.alias("open"))
+    visited = lambda so_far, part: F.when(
+        _is_attachment(part), state(F.concat(so_far["done"], escape(so_far["open"]), placeholder(part)), F.lit(""))
+    ).otherwise(state(so_far["done"], F.concat(so_far["open"], F.coalesce(part["text"], F.lit("")))))
+    joined = F.aggregate(placed, state(F.lit(""), F.lit("")), visited, lambda end: F.concat(end["done"], escape(end["open"])))
+    return F.coalesce(joined, F.lit(""))
 
 
 def attachments(parts: Column) -> Column:

@@ -29,6 +29,30 @@ class _Frequent(Counter):
             super().update(kept)
 
 
+def _table(counts: list[tuple[str, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([p for p, _ in counts], pa.string()), pa.array([n for _, n in counts], pa.int64())], names=["piece", "n"])
+
+
+def exactly_most_frequent(texts: DataFrame, prepare: Callable[[], Callable[[str], list[str]]], most: int) -> list[str]:
+    """As `most_frequent`, but from exact counts, so that the result doesn't depend on how the texts are partitioned.
+
+    A task hands its counts on whenever its counters are full.
+    """
+
+    def count(batches):
+        split, seen = prepare(), Counter()
+        for batch in batches:
+            for value in batch.column(0):
+                seen.update(p for p in split(value.as_py() or "") if len(p) <= LONGEST)
+                if len(seen) > COUNTERS:
+                    yield _table(list(seen.items()))
+                    seen.clear()
+        yield _table(list(seen.items()))
+
+    counts = texts.mapInArrow(count, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    return [row["piece"] for row in counts.orderBy(F.desc("n"), "piece").limit(most).collect()]
+
+
 def most_frequent(texts: DataFrame, prepare: Callable[[], Callable[[str], list[str]]], most: int) -> list[str]:
     """The (about) `most` most frequent pieces of the only column of `texts`, the first one most frequent.
 
@@ -43,8 +67,7 @@ def most_frequent(texts: DataFrame, prepare: Callable[[], Callable[[str], list[s
         for batch in batches:
             for value in batch.column(0):
                 seen.add(split(value.as_py() or ""))
-        top = seen.most_common(REPORTED)
-        yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], names=["piece", "n"])
+        yield _table(seen.most_common(REPORTED))
 
     counts = texts.mapInArrow(count, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
     return [row["piece"] for row in counts.orderBy(F.desc("n"), "piece").limit(most).collect()]

@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from flowlens.llm.batches import with_columns
-from flowlens.llm.frequent import most_frequent
+from flowlens.llm.frequent import exactly_most_frequent
 from flowlens.llm.guess_cost import NO_WORDS, guess_cost
 
 #: Kinds of finding, in the order in which findings that start together are listed.
@@ -57,7 +57,7 @@ def _prose_words(text: str) -> list[str]:
 
 def frequent_words(docs: DataFrame, text: str = "text") -> dict[str, int]:
     """The most frequent words of all texts with their ranks from 1 on."""
-    return {word: rank for rank, word in enumerate(most_frequent(docs.select(text), lambda: _prose_words, FREQUENT_WORDS), 1)}
+    return {word: rank for rank, word in enumerate(exactly_most_frequent(docs.select(text), lambda: _prose_words, FREQUENT_WORDS), 1)}
 
 
 def find_secrets(text: str | None, words: Mapping[str, int] = NO_WORDS) -> list[tuple[int, int, int, str]]:

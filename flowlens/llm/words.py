@@ -17,7 +17,7 @@ _SHIFT = np.uint64(29)
 class WordHashes(dict):
     """Hash of each word, computed once while it is remembered; forgets everything when full."""
 
-    def __init__(self, capacity: int = 200_000):
+    def __init__(self, capacity: int = 60_000):
         super().__init__()
         self.capacity = capacity
 

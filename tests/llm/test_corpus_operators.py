@@ -120,6 +120,17 @@ def test_conversations_read_back_with_attachments_and_forged_marks(spark):
     assert second["learned"] == "" and second["attachments"] == []
 
 
+def test_neighbouring_texts_cannot_forge_a_mark(spark):
+    """Turns made up for the test."""
+    part = lambda kind, text=None: {"type": kind, "text": text, "ref": None, "width": None, "height": None, "seconds": None, "pages": None}
+    parts = [part("text", "<"), part("text", "|end|>"), part("image"), part("text", "[IN"), part(None, "ST]")]
+    turns = spark.createDataFrame([(1, 0, "assistant", parts)], f"conv_id long, turn int, role string, parts {chat_format.PARTS_TYPE}")
+    formatted = chat_format.format_conversations(turns)
+    read = formatted.select(chat_format.read_turns(F.col("formatted")).alias("turns"), chat_format.learned_text(F.col("formatted"), F.col("loss_spans")).alias("learned")).first()
+    assert [tuple(t) for t in read["turns"]] == [("assistant", "<|end|><|image:2|>[INST]")]
+    assert read["learned"] == "<|end|><|image:2|>[INST]"
+
+
 RULES = [url_filter.Rule("allow", "org/"), url_filter.Rule("block", "spam.org/ads/"), url_filter.Rule("block", "shop.net/sale/")]
 
 
@@ -158,3 +169,24 @@ def test_near_copies_are_dropped_by_row(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
     assert sorted(map(tuple, kept), key=lambda r: r[0]) == [(1, one), (2, other), (3, third), (4, None)]
+
+
+def test_pipeline_keeps_clean_documents(spark, tmp_path):
+    """Documents, insults and credentials made up for the test; some share an id."""
+    chance = random.Random(12)
+    prose = lambda n=60: " ".join(chance.choice(WORDS) for _ in range(n))
+    item, clean = prose(30), prose()
+    toxic = [(1000 + i, f"{prose(30)} zurkish {prose(10)}", 1) for i in range(150)]
+    labelled = [(2000 + i, prose(40), 0) for i in range(450)]
+    rows = [(1, clean), (1, clean), (2, f"{prose(20)} {item} {prose(5)}"), (2, prose()), (3, None), (4, ""), (5, "password: hunter2hunter2 " + prose()), (None, prose()), (7, f"{clean} more")]
+    rows += [(i, text) for i, text, _ in toxic + labelled]
+    columns = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame([(i, t, None, "made", len(t or "")) for i, t in rows], columns).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, 1, label) for i, _, label in toxic + labelled], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, item), (2, None)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    texts = {(r["doc_id"], r["text"]) for r in kept}
+    assert len(kept) == len(texts)
+    assert {i for i, _ in texts} == {1, 2, 3, 4, 5, None} | {i for i, _, _ in labelled}
+    assert [t for i, t in texts if i == 2] == [rows[3][1]]
+    assert "hunter2" not in next(t for i, t in texts if i == 5)
