@@ -12,10 +12,21 @@ from flowlens.llm.storage import stored
 from flowlens.sources.tables import read_table
 
 
+def _with_row(docs: DataFrame) -> DataFrame:
+    """Documents with `_row`, which tells rows apart that share an id but not a text."""
+    return docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that aren't scored as toxic."""
-    scored = toxicity.score(docs, jobs.toxicity_weights(spark, sf_dir, docs), score="_toxicity")
-    return scored.where(F.col("_toxicity") < jobs.TOXIC_SCORE).drop("_toxicity")
+    """Documents that aren't scored as toxic.
+
+    Only the keys of toxic documents are stored, so that texts needn't come
+    back from the scoring tasks.
+    """
+    rows = _with_row(docs)
+    scored = toxicity.score(rows.select("_row", "text"), jobs.toxicity_weights(spark, sf_dir, docs), score="_toxicity")
+    toxic = stored(scored.where(F.col("_toxicity") >= jobs.TOXIC_SCORE).select("_row").distinct(), "toxic")
+    return rows.join(toxic, "_row", "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,7 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Rows with the same id and text are one document, of which one row stays;
     rows that share only the id are different documents.
     """
-    rows = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    rows = _with_row(docs)
     repeated = stored(rows.groupBy("_row").count().where("count > 1").select("_row"), "repeated-rows")
     copies = stored(jaccard_join.near_duplicates(rows, "_row").where("component_id <> _row").select("_row"), "near-copies")
     # Only repeated rows are gathered; all others stay where they are.
@@ -33,10 +44,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
-    found = phrase_index.contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    contaminated = stored(found.where(F.size("hit_places") > 0).select("doc_id"), "contaminated")
-    return docs.join(contaminated, "doc_id", "left_anti").select(docs.columns)
+    """Documents without a passage of the benchmark; rows that share an id are judged by themselves."""
+    # One number for id and text, since the index names the document of every word.
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    found = phrase_index.contamination(rows, read_table(spark, sf_dir, "benchmark"), "_row")
+    contaminated = stored(found.where(F.size("hit_places") > 0).select("_row"), "contaminated")
+    return rows.join(contaminated, "_row", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
