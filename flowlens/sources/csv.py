@@ -8,25 +8,42 @@ name and cast, so a file with reordered or extra columns reads the same.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.schema import FEATURES
 
 
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files below `path` under the first line of each; one short row per file comes to the driver."""
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    first = lines.where("start = 0").withColumn("place", F.monotonically_increasing_id()).groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    files: dict[str, list[str]] = {}
+    for row in first.orderBy("file").collect():
+        files.setdefault(row["header"], []).append(unquote(row["file"]))
+    return files
+
+
 def read_labelled_csv(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
     """Labelled flows from headered CSV: 21 features as doubles (null when not a number) and `label`.
 
-    A file lacking a feature or `Label` column fails with an error naming it.
+    Spark takes one header for all files that it reads together, so files are
+    read by header. One that lacks a feature or `Label` column fails with an
+    error naming it.
     """
-    raw = spark.read.options(header="true", sep=separator, inferSchema="false", mode="PERMISSIVE").csv(path)
-    missing = [wire for wire, _ in FEATURES if wire not in raw.columns] + (["Label"] if "Label" not in raw.columns else [])
-    if missing:
-        raise ValueError(f"labelled CSV lacks columns: {', '.join(missing)}")
-    return raw.select(
-        *[F.col(f"`{wire}`").try_cast("double").alias(column) for wire, column in FEATURES],
-        F.col("Label").alias("label"),
-    )
+    read = []
+    for files in _files_by_header(spark, path).values():
+        raw = spark.read.options(header="true", sep=separator, inferSchema="false", mode="PERMISSIVE").csv(files)
+        missing = [wire for wire in [*(wire for wire, _ in FEATURES), "Label"] if wire not in raw.columns]
+        if missing:
+            raise ValueError(f"labelled CSV lacks columns: {', '.join(missing)} ({files[0]})")
+        read.append(raw.select(*[F.col(f"`{wire}`").try_cast("double").alias(column) for wire, column in FEATURES], F.col("Label").alias("label")))
+    if not read:
+        raise ValueError(f"no labelled CSV file with a header at {path}")
+    return reduce(DataFrame.unionByName, read)
 
 
 def write_messages_text(messages: DataFrame, path: str) -> None:

@@ -65,3 +65,12 @@ def test_message_log_segments_hold_at_most_the_cap(spark, tmp_path):
     assert max(sizes) <= 400 and sum(sizes) == messages.count()
     back = spark.read.parquet(out).select("msg_partition", "msg_offset", "arrival_time", "topic", "value")
     assert back.exceptAll(messages.select(*back.columns)).count() == 0
+
+
+def test_csv_files_of_different_column_order_read_the_same(spark, tmp_path):
+    wires = [wire for wire, _ in FEATURES]
+    for name, header in (("a b.csv", [*wires, "Label"]), ("c+d.csv", ["Label", "extra", *reversed(wires)]), ("e.csv", [*wires, "Label"])):
+        values = {wire: str(i) for i, wire in enumerate(wires)} | {"Label": "Benign", "extra": "x"}
+        (tmp_path / name).write_text("\n".join([",".join(header), ",".join(values[h] for h in header)]) + "\n")
+    rows = read_labelled_csv(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in rows] == [(*map(float, range(21)), "Benign")] * 3
