@@ -204,8 +204,9 @@ def _merged(spans: DataFrame) -> DataFrame:
     return with_columns(listed, _SPANS, prepare, "_spans").select("doc", "removed")
 
 
-def repeated_spans(texts: DataFrame, steps: Steps) -> DataFrame:
+def repeated_spans(texts: DataFrame) -> DataFrame:
     """(doc, removed) for each of `texts` (doc, text) with bytes in a string of `LENGTH` bytes that starts earlier, too."""
+    steps = Steps(texts.sparkSession, "repeated-spans")
     runs = steps.stored(_runs(texts))
     again = steps.stored(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("anchor"))
     shared = steps.stored(runs.join(again, "anchor"))
@@ -220,7 +221,7 @@ def repeated_spans(texts: DataFrame, steps: Steps) -> DataFrame:
     sorted_apart = _repeated_in_sorted(pieces.where("piece is not null").select("anchor", "doc", "start", "piece"))
     strings = pieces.where("piece is null").select("doc", "start", F.posexplode("strings").alias("_at", "content"))
     by_hash = _repeated_by_hash(strings.select("doc", (F.col("start") + F.col("_at")).alias("start"), "content"))
-    return steps.stored(_merged(copied.unionByName(sorted_apart).unionByName(by_hash)))
+    return steps.finished(_merged(copied.unionByName(sorted_apart).unionByName(by_hash)))
 
 
 def remove_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
@@ -231,9 +232,8 @@ def remove_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text") ->
     both count as one. A null text is empty, and texts under `LENGTH` bytes
     stay whole. `removed` is empty where nothing goes.
     """
-    steps = Steps(docs.sparkSession, "repeats")
     key = F.struct(F.col(doc).alias("id"), F.hash(text).alias("text"))
-    spans = repeated_spans(docs.select(key.alias("doc"), F.col(text).alias("text")), steps)
+    spans = repeated_spans(docs.select(key.alias("doc"), F.col(text).alias("text")))
 
     def prepare():
         def keep(values: list[str | None], rows: list[list[dict] | None]) -> list[list]:
@@ -251,4 +251,4 @@ def remove_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text") ->
 
     columns = [c for c in docs.columns if c.lower() not in ("removed", "kept")]
     joined = docs.select(*columns, key.alias("_key")).join(spans.select(F.col("doc").alias("_key"), F.col("removed").alias("_spans")), "_key", "left")
-    return steps.finished(with_columns(joined, f"{_SPANS}, kept binary", prepare, text, "_spans").drop("_key", "_spans"))
+    return with_columns(joined, f"{_SPANS}, kept binary", prepare, text, "_spans").drop("_key", "_spans")
