@@ -50,7 +50,9 @@ def exactly_most_frequent(texts: DataFrame, prepare: Callable[[], Callable[[str]
         yield _table(list(seen.items()))
 
     counts = texts.mapInArrow(count, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
-    return [row["piece"] for row in counts.orderBy(F.desc("n"), "piece").limit(most).collect()]
+    # Put into one partition, the most frequent pieces of all partitions are merged in a task instead of on the driver.
+    top = counts.orderBy(F.desc("n"), "piece").limit(most).repartition(1).collect()
+    return [row["piece"] for row in sorted(top, key=lambda row: (-row["n"], row["piece"]))]
 
 
 def most_frequent(texts: DataFrame, prepare: Callable[[], Callable[[str], list[str]]], most: int) -> list[str]:
