@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -105,6 +106,13 @@ class FittedModel:
         cleaned = cast_features(flows)
         return self.pipeline.transform(cleaned).drop("features", "rawPrediction", "probability")
 
+    def attack_scores(self, flows: DataFrame) -> DataFrame:
+        """Add `attack_score`, 1 minus the probability of benign traffic, to rows carrying the 21 features."""
+        scored = self.pipeline.transform(cast_features(flows))
+        # A model that knows no benign traffic takes everything for an attack.
+        benign = F.get(vector_to_array("probability"), F.lit(self.labels.index(BENIGN_LABEL))) if BENIGN_LABEL in self.labels else F.lit(0.0)
+        return scored.withColumn("attack_score", F.greatest(1 - benign, F.lit(0.0))).drop("features", "rawPrediction", "probability", "prediction", "predicted_label")
+
     def save(self, path: str) -> None:
         """Write the pipeline, label list included, replacing whatever was at `path`."""
         self.pipeline.write().overwrite().save(path)
