@@ -11,6 +11,8 @@ Many near copies of one text would still meet in all pairs. Since the result
 is the components of the links, each group first meets just one group per
 shingle, the one with most documents. After that only documents that are still
 in different components need comparing, and no link between them is missed.
+Texts that share a notice or a licence have its shingles late in their order,
+where few sizes can still link; they meet by those sizes, so not in all pairs.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import Window
 
 from flowlens.llm.batches import ROWS_AT_ONCE, with_columns
 from flowlens.llm.components import connected_components
-from flowlens.llm.storage import stored
+from flowlens.llm.storage import Steps
 from flowlens.llm.words import WordHashes, run_hashes
 
 SHINGLE_WORDS = 5
@@ -32,6 +34,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 #: Counters by which shingles are ordered, and the pieces in which they are summed up.
 COUNTERS, PIECES = 1 << 20, 64
+#: Sizes of sets are told apart by bands, each so many times as wide as the one before.
+BAND = 1.05
 
 
 class _Shingles:
@@ -132,20 +136,41 @@ def _within_reach(one: str, other: str) -> Column:
     return _similar_sizes(n, m) & (F.least(n - F.col(f"{one}place"), m - F.col(f"{other}place")) >= _enough_overlap(n, m))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _reachable_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets of different components that share a shingle within reach of both.
+
+    `members` has shingle, place, n, first and component. The further back a
+    shingle stands in a set, the fewer sizes can link with it. So entries meet
+    by shingle and by the size bands of both sides, the smaller set on the left.
+    """
+    size = F.col("n")
+    band = lambda value: F.floor(F.log(value) / F.log(F.lit(BAND)))
+    largest = F.floor((100 + PERCENT) * (size - F.col("place")) / PERCENT) - size
+    between = lambda low, high: F.explode(F.when(high >= low, F.sequence(band(low), band(high))))
+    smaller = members.select("*", band(size).alias("left_band"), between(size, largest).alias("right_band")).alias("x")
+    larger = members.select("*", band(size).alias("right_band"), between(F.ceil(PERCENT * size / 100), F.least(size, largest)).alias("left_band")).alias("y")
+    meet = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("shingle", "left_band", "right_band")]
+    ordered = (F.col("x.n") < F.col("y.n")) | (F.col("x.n") == F.col("y.n")) & (F.col("x.component") < F.col("y.component"))
+    apart = (F.col("x.component") != F.col("y.component")) & ordered & _within_reach("x.", "y.")
+    return smaller.join(larger, [*meet, apart]).select(F.col("x.first").alias("a"), F.col("y.first").alias("b")).distinct()
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, steps: Steps) -> DataFrame:
     """The pairs (a, b) of documents whose whole sets are similar enough."""
-    pairs = stored(pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "shingle-pairs")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "shingle-documents")
+    pairs = steps.stored(pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    wanted = steps.stored(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct())
 
     def prepare():
         shingles = _Shingles()
         return lambda texts: [[np.unique(shingles.of(t)).view(np.int64) for t in texts]]
 
-    sets = stored(with_columns(docs.join(wanted, "doc", "left_semi"), "shingles array<long>", prepare, "text").select("doc", "shingles"), "shingle-sets")
+    sets = steps.stored(with_columns(docs.join(wanted, "doc", "left_semi"), "shingles array<long>", prepare, "text").select("doc", "shingles"))
     side = lambda name: sets.select(F.col("doc").alias(name), F.col("shingles").alias(f"set_{name}"))
     common = F.size(F.array_intersect("set_a", "set_b"))
     compared = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", common.alias("common"), (F.size("set_a") + F.size("set_b")).alias("sizes"))
-    return compared.where(100 * F.col("common") >= PERCENT * (F.col("sizes") - F.col("common"))).select("a", "b")
+    links = steps.stored(compared.where(100 * F.col("common") >= PERCENT * (F.col("sizes") - F.col("common"))).select("a", "b"))
+    steps.delete(pairs, wanted, sets)
+    return links
 
 
 def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
@@ -156,13 +181,14 @@ def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text") ->
     share one count as copies if their texts are equal.
     """
     texts = docs.select(F.col(doc).alias("doc"), F.col(text).alias("text"))
-    signed = stored(signatures(texts).drop("text"), "shingle-signatures")
+    steps = Steps(docs.sparkSession, "near-duplicates")
+    signed = steps.stored(signatures(texts).drop("text"))
     filled = signed.where("n_shingles > 0")
     classes = filled.groupBy("set_hash", "group", "n_shingles").agg(
         F.min("doc").alias("first"), F.count(F.lit(1)).alias("docs"), F.any_value("n_rare").alias("n_rare"), F.any_value("prefix").alias("prefix")
     )
-    meetings = stored(_meetings(classes), "shingle-meetings")
-    sets = stored(filled.groupBy("set_hash", "group").agg(F.min("doc").alias("first")), "shingle-classes")
+    meetings = steps.stored(_meetings(classes))
+    sets = steps.stored(filled.groupBy("set_hash", "group").agg(F.min("doc").alias("first")))
 
     # First, every set meets the largest group of each of its shingles, and the first set of its own group.
     heads = sets.groupBy("group").agg(F.min("first").alias("head"))
@@ -171,7 +197,7 @@ def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text") ->
     starred = stars.select(F.col("group").alias("a"), F.col("top.group").alias("b")).distinct()
     across = starred.join(sets.select(F.col("group").alias("a"), "first"), "a").join(heads.select(F.col("group").alias("b"), "head"), "b")
     within = sets.join(heads, "group")
-    links = stored(_verified(across.select(F.col("first").alias("a"), F.col("head").alias("b")).union(within.select("first", "head")), texts), "shingle-links")
+    links = _verified(across.select(F.col("first").alias("a"), F.col("head").alias("b")).union(within.select("first", "head")), texts, steps)
     named = connected_components(links)
 
     # Then, where a shingle still has sets of several components, those of different ones meet.
@@ -179,14 +205,11 @@ def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text") ->
         "shingle", "place", "n", "first", F.coalesce("component", "first").alias("component")
     )
     mixed = members.groupBy("shingle").agg(F.min("component").alias("_least"), F.max("component").alias("_most")).where("_least <> _most").select("shingle")
-    left = stored(members.join(mixed, "shingle"), "shingle-rest")
-    x, y = left.alias("x"), left.alias("y")
-    apart = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component")) & _within_reach("x.", "y.")
-    rest = x.join(y, apart).select(F.col("x.first").alias("a"), F.col("y.first").alias("b")).distinct()
-    further = stored(_verified(rest, texts), "shingle-links")
+    further = _verified(_reachable_pairs(steps.stored(members.join(mixed, "shingle"))), texts, steps)
     components = named if further.isEmpty() else connected_components(links.union(further))
 
     named_sets = sets.join(components.withColumnRenamed("node", "first"), "first", "left").select("set_hash", F.coalesce("component", "first").alias("component_id"))
-    return signed.select("doc", "n_shingles", "set_hash").join(named_sets, "set_hash", "left").select(
+    named_docs = signed.select("doc", "n_shingles", "set_hash").join(named_sets, "set_hash", "left").select(
         F.col("doc").alias(doc), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc")).alias("component_id")
     )
+    return steps.finished(named_docs)

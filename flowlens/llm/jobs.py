@@ -130,8 +130,20 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
 
 
 def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Let in or keep out every page by its address: by the longest fitting rule, else by what is known of its path template."""
-    judged = url_filter.judge_urls(read_table(spark, tables_dir, "pages").select("page_id", "url"), SITE_RULES)
+    """Let in or keep out every page by its address: by the longest fitting rule, else by what is known of its path template.
+
+    The last number in an address names the document that the page shows.
+    Pages of documents labelled as toxic or of low quality are known as bad ones.
+    """
+    bad, good = (F.col("toxic") == 1) | (F.col("quality") == 0), F.col("toxic").isNotNull() | F.col("quality").isNotNull()
+    labels = read_table(spark, tables_dir, "labels").where("doc_id is not null").groupBy("doc_id").agg(
+        # Of contradicting labels the worse one counts, and `block` comes after `allow`.
+        F.max(F.when(bad, url_filter.BLOCK).when(good, url_filter.ALLOW)).alias("label")
+    )
+    _, path = url_filter.host_and_path(F.col("url"))
+    shown = F.regexp_extract(path, r"([0-9]+)[^0-9]*\z", 1).try_cast("long")
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", shown.alias("doc_id")).join(labels, "doc_id", "left")
+    judged = url_filter.judge_urls(pages, SITE_RULES, label="label")
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "blocked_share")
 
 

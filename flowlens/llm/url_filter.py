@@ -1,6 +1,6 @@
 """Judging pages by their address: fixed rules first, then a tree of path templates per host.
 
-The tree learns from pages whose verdict is known. Path segments become
+The tree learns from labelled pages, or else from the verdicts of the rules. Path segments become
 templates in two ways: digits turn into a wildcard, and so does a segment with
 nearly as many values as pages. Branches whose share of blocked pages is much
 like that of all branches below the same parent are merged. A template is
@@ -21,6 +21,8 @@ WILDCARD = "*"
 MANY_VALUES, PAGES_PER_VALUE = 20, 5.0
 #: Branches merge unless their shares of blocked pages differ by so many standard errors.
 STANDARD_ERRORS = 2.0
+#: A host may hold a large share of all pages, so its pages are dealt over so many tasks.
+SHARES = 32
 #: Known pages that the prior share of blocked ones counts for, and the share from which a template is rejected.
 PRIOR_PAGES, PRIOR_SHARE, REJECTED_SHARE = 10.0, 0.1, 0.7
 
@@ -54,6 +56,12 @@ def longest_rule(host: Column, path: Column, rules: list[Rule]) -> tuple[Column,
     return text, verdict
 
 
+def _looked_up(pages: DataFrame, table: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+    """`pages` joined with a much smaller `table`, of which every share of a host's pages gets a copy."""
+    copies = table.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    return pages.withColumn("_share", F.pmod(F.xxhash64("path"), F.lit(SHARES)).cast("int")).join(copies, [*key, "_share"], how).drop("_share")
+
+
 def path_templates(urls: DataFrame) -> DataFrame:
     """`urls` (host, path, one row each, and other columns) with the `template` and the `parent` template of each path."""
     shapes = F.transform(F.filter(F.split("path", "/"), lambda s: s != ""), lambda s: F.regexp_replace(s, "[0-9]+", WILDCARD))
@@ -64,7 +72,7 @@ def path_templates(urls: DataFrame) -> DataFrame:
     values = placed.groupBy("host", "_above", "_segment").agg(F.count(F.lit(1)).alias("_n"))
     variety = values.groupBy("host", "_above").agg(F.count("_segment").alias("_values"), F.sum("_n").alias("_pages"))
     wild = variety.where((F.col("_values") >= MANY_VALUES) & (F.col("_pages") < PAGES_PER_VALUE * F.col("_values"))).select("host", "_above", F.lit(True).alias("_wild"))
-    generalised = placed.join(wild, ["host", "_above"], "left").withColumn("_segment", F.when(F.col("_wild"), WILDCARD).otherwise(F.col("_segment")))
+    generalised = _looked_up(placed, wild, ["host", "_above"], "left").withColumn("_segment", F.when(F.col("_wild"), WILDCARD).otherwise(F.col("_segment")))
     kept = [c for c in urls.columns if c not in ("host", "path")]
     joined = generalised.groupBy("host", "path").agg(
         *(F.first(c).alias(c) for c in kept), F.transform(F.sort_array(F.collect_list(F.struct("_place", "_segment"))), lambda s: s["_segment"]).alias("_segments")
@@ -99,19 +107,21 @@ def judge_templates(templates: DataFrame) -> DataFrame:
     )
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", label: str | None = None) -> DataFrame:
     """`pages` with `host`, `path`, `rule`, `template`, `blocked_share` and `verdict`.
 
-    A fitting rule decides; its verdicts are also what the template tree
-    learns from, and the tree decides the rest. A page without known pages on
-    its branch is allowed. Repeated pages count as often as they occur.
+    A fitting rule decides, and the template tree decides the rest. It learns
+    from the column `label`, which says `allow` or `block` for known pages and
+    is null for others; without such a column it learns from the verdicts of
+    the rules. A page without known pages on its branch is allowed. Repeated
+    pages count as often as they occur.
     """
     host, path = host_and_path(F.col(url))
     new = {"host", "path", "rule", "template", "branch", "blocked_share", "verdict"}
     split = pages.select(*(c for c in pages.columns if c.lower() not in new or c == url), host.alias("host"), path.alias("path"))
     text, verdict = longest_rule(F.col("host"), F.col("path"), rules)
     ruled = split.withColumns({"rule": text, "_ruled": verdict})
-    count = lambda kind: F.count(F.when(F.col("_ruled") == kind, 1))
+    count = lambda kind: F.count(F.when(F.col(label or "_ruled") == kind, 1))
     templates = path_templates(ruled.groupBy("host", "path").agg(count(ALLOW).alias("allowed"), count(BLOCK).alias("blocked")))
-    judged = templates.select("host", "path", "template").join(judge_templates(templates), ["host", "template"])
+    judged = _looked_up(templates.select("host", "path", "template"), judge_templates(templates), ["host", "template"])
     return ruled.join(judged, ["host", "path"], "left").withColumn("verdict", F.coalesce("_ruled", "template_verdict")).drop("_ruled", "template_verdict")

@@ -7,7 +7,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from flowlens.llm import chat_format, jaccard_join, phrase_index, url_filter
+from flowlens.llm import chat_format, jaccard_join, jobs, phrase_index, url_filter
 from flowlens.llm.components import connected_components
 
 WORDS = [f"w{i}" for i in range(300)]
@@ -45,6 +45,23 @@ def test_near_duplicates_match_brute_force(spark):
     assert jaccard_join.near_duplicates(docs.where("false")).isEmpty()
 
 
+def test_texts_with_a_shared_notice_do_not_meet_in_all_pairs(spark):
+    """Made up: a long notice with a few words before it, the same number in each text."""
+    notice = " ".join(f"n{i}" for i in range(88))
+    texts = [" ".join(f"own{i}x{j}" for j in range(12)) + " " + notice for i in range(400)] + [notice, notice + " end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in jaccard_join.near_duplicates(docs).collect()}
+    sets = {i: {tuple(t.split()[j : j + 5]) for j in range(len(t.split()) - 4)} for i, t in enumerate(texts)}
+    near = [i for i in range(400) if 100 * len(sets[i] & sets[400]) >= 80 * len(sets[i] | sets[400])]
+    assert len(near) == 400 and set(found.values()) == {0}
+
+    alone = docs.where("doc_id < 400").select("doc_id", F.concat("text", F.lit(" "), F.array_join(F.transform(F.sequence(F.lit(1), F.lit(8)), lambda i: F.concat(F.lit("t"), "doc_id", F.lit("y"), i)), " ")).alias("text"))
+    assert all(r["doc_id"] == r["component_id"] for r in jaccard_join.near_duplicates(alone).collect())
+    # Equal sizes, and a first common shingle too far back to reach any of them: no two sets meet.
+    entries = spark.createDataFrame([(7, 16, 96, i, i) for i in range(400)] + [(7, 2, 90, 400, 400), (7, 5, 96, 401, 401)], "shingle long, place int, n long, first long, component long")
+    assert [tuple(r) for r in jaccard_join._reachable_pairs(entries).collect()] == [(400, 401)]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 200 + i) for i in range(50)] + [(300, 300)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -155,6 +172,25 @@ def test_template_with_blocked_pages_is_rejected(spark):
     assert verdicts == {"/sale/*": ("block", "/sale/*"), "/info/*": ("allow", "/info/*"), "/new/*": ("allow", "/new/*")}
 
 
+def test_labelled_pages_decide_for_their_template(spark):
+    """Made-up addresses of one shop: labels cover half of the pages and no rule fits any."""
+    rows = [(n, f"http://shop.info/{part}/{n}", verdict if n % 2 else None) for part, verdict, first in (("sale", "block", 0), ("help", "allow", 100)) for n in range(first, first + 100)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, label string")
+    verdicts = {r["page_id"]: (r["rule"], r["template"], r["verdict"]) for r in url_filter.judge_urls(pages, RULES, label="label").collect()}
+    assert verdicts == {n: (None, "/sale/*", "block") if n < 100 else (None, "/help/*", "allow") for n in range(200)}
+
+
+def test_pages_are_judged_by_the_labels_of_their_documents(spark, tmp_path):
+    """Made up: a site whose documents are mostly labelled as bad, and one whose documents are good."""
+    pages = [(n, f"https://{'bad' if n < 80 else 'good'}.info/en/{n}.html?x=9") for n in range(160)] + [(200, None), (201, "http://bad.info/en/"), (202, "http://a.net/es/5")]
+    labels = [(n, 1, 1) if n % 3 else (n, 0, None) for n in range(60)] + [(n, 1, 0) for n in range(80, 140)] + [(5, None, None), (None, 0, 1)]
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = {r["page_id"]: (r["rule"], r["verdict"]) for r in jobs.judge_page_urls(spark, str(tmp_path)).collect()}
+    expected = {n: (None, "block" if n < 80 else "allow") for n in range(160)}
+    assert found == expected | {200: (None, "allow"), 201: (None, "allow"), 202: ("net/es/", "block")}
+
+
 def test_segments_with_many_values_become_wildcards(spark):
     urls = spark.createDataFrame([("h", f"/shop/{w}/a12.html") for w in WORDS[:5]] + [("h", f"/user/{chr(97 + i // 26)}{chr(97 + i % 26)}") for i in range(60)], "host string, path string")
     templates = {r["path"]: r["template"] for r in url_filter.path_templates(urls).collect()}
