@@ -76,12 +76,12 @@ def prepared(flows: DataFrame, labels: list[str]) -> DataFrame:
     return assembler().transform(indexer(labels).transform(labelled_rows(flows)))
 
 
-def forest(seed: int = FOREST_SEED, num_trees: int = NUM_TREES) -> RandomForestClassifier:
+def forest(seed: int = FOREST_SEED, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH) -> RandomForestClassifier:
     return RandomForestClassifier(
         featuresCol="features",
         labelCol="target",
         numTrees=num_trees,
-        maxDepth=MAX_DEPTH,
+        maxDepth=max_depth,
         maxBins=MAX_BINS,
         impurity="gini",
         bootstrap=True,
@@ -129,11 +129,11 @@ def class_dictionary(spark: SparkSession, labels: list[str]) -> DataFrame:
     return spark.createDataFrame([(BENIGN_CLASS_ID, BENIGN_LABEL), *attacks], "class_id int, label string")
 
 
-def fit(train_rows: DataFrame, labels: list[str], seed: int = FOREST_SEED, num_trees: int = NUM_TREES) -> FittedModel:
+def fit(train_rows: DataFrame, labels: list[str], seed: int = FOREST_SEED, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH) -> FittedModel:
     """Fit the forest on prepared training rows, kept in memory for the passes the fit makes."""
     data = train_rows.select("features", "target").persist()
     try:
-        model = forest(seed, num_trees).fit(data)
+        model = forest(seed, num_trees, max_depth).fit(data)
     finally:
         data.unpersist()
     to_name = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)

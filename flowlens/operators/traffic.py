@@ -310,11 +310,12 @@ def attack_family_rates(scored: DataFrame, classes: DataFrame, seconds: int = 60
     )
 
 
-def server_attack_incidents(scored: DataFrame, gap_seconds: int = 60) -> DataFrame:
-    """Predicted attacks per destination, grouped into incidents that more than `gap_seconds` without any separate.
+def incident_flows(scored: DataFrame, gap_seconds: int = 60) -> DataFrame:
+    """Predicted attacks per destination, second and source, with the start of the incident that they belong to.
 
-    Incidents are found on one row per destination and second, however many
-    flows a flood sends; only then do the sources join them.
+    More than `gap_seconds` without any attack separate two incidents. They are
+    found on one row per destination and second, however many flows a flood
+    sends; only then do the sources join them.
     """
     rows = with_event_time(distinct_seq(scored.select("seq", "ts_text", "source", "destination", "prediction"))).where(is_attack())
     flows = rows.groupBy("destination", "event_time", "source").agg(F.count(F.lit(1)).alias("flows"))
@@ -323,6 +324,11 @@ def server_attack_incidents(scored: DataFrame, gap_seconds: int = 60) -> DataFra
     first = F.when(quiet.isNull() | (quiet > gap_seconds * 1_000_000), F.col("event_time"))
     times = flows.select("destination", "event_time").distinct().withColumn("_first", first)
     incidents = times.select("destination", "event_time", F.last("_first", ignorenulls=True).over(order).alias("started_at"))
-    return flows.join(incidents, ["destination", "event_time"]).groupBy("destination", "started_at").agg(
+    return flows.join(incidents, ["destination", "event_time"])
+
+
+def server_attack_incidents(scored: DataFrame, gap_seconds: int = 60) -> DataFrame:
+    """Predicted attacks per destination, grouped into incidents that more than `gap_seconds` without any separate."""
+    return incident_flows(scored, gap_seconds).groupBy("destination", "started_at").agg(
         F.max("event_time").alias("ended_at"), F.sum("flows").alias("attacks"), F.count_distinct("source").alias("sources")
     )

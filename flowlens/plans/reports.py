@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlens.operators import accuracy, store, traffic
+from flowlens.operators import accuracy, campaigns, history, store, traffic
 from flowlens.sources.tables import read_table, run_folder
 
 
@@ -166,6 +166,23 @@ def server_attack_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.server_attack_incidents(_scored(spark, tables_dir)).select("destination", "started_at", "ended_at", "attacks", "sources")
 
 
+def attack_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents on different servers joined into campaigns where the same sources are behind them at the same time."""
+    return campaigns.attack_campaigns(_scored(spark, tables_dir))
+
+
+def roll_up_rate_history(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the rate snapshots into the hourly and daily history of each server, and show all that it holds.
+
+    With the `folder` of an earlier run its history goes on: hours whose
+    snapshots were deleted since are kept.
+    """
+    scratch = run_folder(spark, "rate-history")
+    kept = f"{folder or scratch}/history"
+    history.keep_rate_history(_snapshots(spark, tables_dir), _servers(spark, tables_dir), kept, scratch)
+    return history.rate_history(history.kept_counts(spark, kept))
+
+
 def server_traffic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-period traffic, attacks and attack share per roster server."""
     return traffic.server_traffic_summary(_scored(spark, tables_dir), _servers(spark, tables_dir))

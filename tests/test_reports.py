@@ -39,6 +39,7 @@ REPORT_JOBS = {
     "confusion_counts": reports.confusion_counts,
     "attack_family_rates": reports.attack_family_rates,
     "server_attack_incidents": reports.server_attack_incidents,
+    "roll_up_rate_history": reports.roll_up_rate_history,
 }
 
 

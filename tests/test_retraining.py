@@ -75,3 +75,16 @@ def test_alarm_curve_of_the_saved_model_separates_attacks(spark):
     rows = {r["threshold_percent"]: r for r in retraining.alarm_threshold_curve(spark, tables_dir("sf0.01")).collect()}
     assert rows[0]["caught"] == rows[0]["attacks"] and rows[0]["false_alarms"] == rows[0]["benign"]
     assert rows[50]["detection_rate"] > rows[50]["false_alarm_rate"]
+
+
+def test_tuned_forest_is_the_best_of_those_tried(spark):
+    tables = tables_dir("sf0.01")
+    rows = retraining.tune_forest(spark, tables, num_trees=(2, 10), max_depths=(1, 6)).collect()
+    labelled = Counter(r["label"] for r in training.cast_training_features(spark, tables).where("label is not null").collect())
+    assert [(r["num_trees"], r["max_depth"]) for r in rows] == [(2, 1), (2, 6), (10, 1), (10, 6)]
+    assert {r["flows"] for r in rows} == {sum(labelled.values())}
+    best = max(rows, key=lambda r: r["correct"])
+    assert [r["is_best"] for r in rows].count(True) == 1 and best["is_best"]
+    assert best["correct"] > max(labelled.values())
+    saved = FittedModel.load(retraining.tuned_model_path(spark, tables))
+    assert saved.forest.getNumTrees == best["num_trees"] and set(saved.labels) == set(labelled)
