@@ -102,8 +102,9 @@ def publish_server_rate_snapshots(spark: SparkSession, tables_dir: str) -> DataF
     folder = run_folder(spark, "rate-snapshots")
     out = os.path.join(folder, "snapshots")
     stream = metrics.scored_stream(spark, table_path(tables_dir, "scored_flows"))
-    _run(metrics.start_rate_snapshots(stream, out, os.path.join(folder, "checkpoint"), trigger=AVAILABLE_NOW))
-    return metrics.read_rate_snapshots(spark, out, read_table(spark, tables_dir, "servers"))
+    servers = read_table(spark, tables_dir, "servers")
+    _run(metrics.start_rate_snapshots(stream, servers, out, os.path.join(folder, "checkpoint"), trigger=AVAILABLE_NOW))
+    return metrics.read_rate_snapshots(spark, out)
 
 
 def stream_distinct_sources_per_server(spark: SparkSession, tables_dir: str) -> DataFrame:

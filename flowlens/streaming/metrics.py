@@ -111,19 +111,32 @@ def start_window_rates(
     return _start(rates, "append", _batch_writer(out_path), checkpoint, trigger)
 
 
+def _with_idle_servers(counts: DataFrame, roster: DataFrame) -> DataFrame:
+    """`counts` with a zero row for every roster server in each of their windows, where it has no row of its own.
+
+    `roster` is one row that holds all addresses.
+    """
+    count = lambda destination, traffic, attacks: F.struct(destination.alias("destination"), traffic.cast("long").alias("traffic"), attacks.cast("long").alias("attacks"))
+    idle = F.transform("roster", lambda address: count(address, F.lit(0), F.lit(0)))
+    own = F.array(count(F.col("destination"), F.col("traffic"), F.col("attacks")))
+    rows = counts.crossJoin(F.broadcast(roster)).select("window_start", "window_end", F.inline(F.concat(own, idle)))
+    return rows.groupBy("window_start", "window_end", "destination").agg(F.max("traffic").alias("traffic"), F.max("attacks").alias("attacks"))
+
+
 def start_rate_snapshots(
     scored: DataFrame,
+    servers: DataFrame,
     out_path: str,
     checkpoint: str,
     seconds: int = RATE_WINDOW_SECONDS,
     trigger: dict | None = None,
     lateness: str | None = None,
 ) -> StreamingQuery:
-    """Per-window, per-destination counts kept up to date as rows arrive, however late.
+    """Per-window counts of every destination seen and every roster server, kept up to date as rows arrive, however late.
 
-    Update mode emits only the (window, destination) rows a batch changed;
-    each batch writes them as its own partition, stamped with the window end.
-    Readers take the newest row per key and add the roster's zero rows.
+    Update mode emits only the (window, destination) rows a batch changed.
+    Each batch writes them as its own partition, stamped with the window end,
+    with zero rows for the other servers of the roster.
     State holds one small row per (window, destination); with `lateness`
     set, windows older than that behind the newest event are closed and
     their state dropped, at the price of ignoring rows that arrive later.
@@ -134,26 +147,25 @@ def start_rate_snapshots(
         rows = timed.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["seq"])
     else:
         rows = distinct_scored(timed)
-    rates = _rates(rows, seconds).select(*_rate_columns(seconds))
-    return _start(rates, "update", _batch_writer(out_path), checkpoint, trigger)
-
-
-def read_rate_snapshots(spark: SparkSession, path: str, servers: DataFrame) -> DataFrame:
-    """Current snapshot rows: newest per (window, destination), plus zero rows for unseen roster servers."""
-    seen = latest_by_batch(read_batches(spark, path), ["window_start", "destination"]).drop("batch_id")
-    windows = seen.select("window_start", "window_end").distinct()
-    spread = windows.crossJoin(servers.select(F.col("address").alias("destination")))
-    unseen = spread.join(seen.select("window_start", "destination"), ["window_start", "destination"], "left_anti")
-    zeros = unseen.select(
-        "window_start",
-        "window_end",
-        "destination",
-        F.lit(0).cast("long").alias("traffic"),
-        F.lit(0).cast("long").alias("attacks"),
-        F.lit(0.0).alias("traffic_rate"),
-        F.lit(0.0).alias("attack_rate"),
+    counts = _rates(rows, seconds).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "destination", "traffic", "attacks")
+    roster = servers.agg(F.collect_set("address").alias("roster"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rate = lambda column: F.col(column) / F.lit(float(seconds))
+        overwrite_batch(_with_idle_servers(batch, roster).withColumns({"traffic_rate": rate("traffic"), "attack_rate": rate("attacks")}), out_path, batch_id)
+
+    return _start(counts, "update", write, checkpoint, trigger)
+
+
+def read_rate_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """Current snapshot rows, one per window and destination.
+
+    Counts only rise, so the row with most traffic is the newest, and a zero
+    row never hides what an earlier batch has counted.
+    """
+    return latest_by_batch(read_batches(spark, path), ["window_start", "destination"], "traffic").select(
+        "window_start", "window_end", "destination", "traffic", "attacks", "traffic_rate", "attack_rate"
     )
-    return seen.select(*zeros.columns).unionByName(zeros)
 
 
 def start_distinct_sources(

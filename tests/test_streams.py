@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flowlens.plans import ingest, sql_statement, reports, streams
 from flowlens.sources.messages import decode_flow_messages
 from flowlens.sources.replay_lines import replay_csv_to_messages
+from flowlens.sources.sinks import read_batches
 from flowlens.streaming import metrics, replay, scoring
 from tests.compare import duck, duck_rows, spark_rows
 from tests.conftest import tables_dir
@@ -111,12 +112,12 @@ def test_rate_snapshots_with_lateness_bound_keep_in_time_rows(spark, tmp_path):
     tables = tables_dir("sf0.01")
     stream = metrics.scored_stream(spark, f"{tables}/scored_flows.parquet")
     out = str(tmp_path / "snap")
+    servers = spark.read.parquet(f"{tables}/servers.parquet")
     query = metrics.start_rate_snapshots(
-        stream, out, str(tmp_path / "ck"), trigger={"availableNow": True}, lateness="1 hour"
+        stream, servers, out, str(tmp_path / "ck"), trigger={"availableNow": True}, lateness="1 hour"
     )
     query.awaitTermination()
-    servers = spark.read.parquet(f"{tables}/servers.parquet")
-    bounded = metrics.read_rate_snapshots(spark, out, servers)
+    bounded = metrics.read_rate_snapshots(spark, out)
     unbounded = streams.publish_server_rate_snapshots(spark, tables)
     assert bounded.exceptAll(unbounded).count() == 0 and unbounded.exceptAll(bounded).count() == 0
 
@@ -149,9 +150,11 @@ def test_running_accuracy_counts_every_row_however_late(spark, scattered_log, tm
 def test_rate_snapshots_count_every_row_however_late(spark, scattered_log, tmp_path):
     tables = tables_dir("sf0.01")
     out = str(tmp_path / "rates")
-    metrics.start_rate_snapshots(metrics.scored_stream(spark, scattered_log, 1), out, str(tmp_path / "ck"), trigger={"availableNow": True}).awaitTermination()
     servers = spark.read.parquet(f"{tables}/servers.parquet")
-    assert spark_rows(metrics.read_rate_snapshots(spark, out, servers)) == spark_rows(streams.publish_server_rate_snapshots(spark, tables))
+    metrics.start_rate_snapshots(metrics.scored_stream(spark, scattered_log, 1), servers, out, str(tmp_path / "ck"), trigger={"availableNow": True}).awaitTermination()
+    stored = read_batches(spark, out).join(servers, F.col("destination") == F.col("address"))
+    assert stored.groupBy("batch_id", "window_start").count().where(F.col("count") != servers.count()).isEmpty()
+    assert spark_rows(metrics.read_rate_snapshots(spark, out)) == spark_rows(streams.publish_server_rate_snapshots(spark, tables))
 
 
 def test_message_of_two_batches_is_stored_once(spark, tmp_path):
