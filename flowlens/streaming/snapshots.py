@@ -38,7 +38,7 @@ def publish_rate_snapshots(scored: DataFrame, servers: DataFrame, path: str, sec
     overwrite_batch(wide.select("series", F.col("window_end").alias("t"), *SLOT_COLUMNS), path, newest)
 
 
-TOTALS_SCHEMA = "label string, correct long, total long, batch_id long"
+TOTALS_SCHEMA = "batch_id long, label string, correct long, total long, published long"
 ACCURACY_SCHEMA = "rank int, label string, correct long, total long, accuracy string, batch_id long"
 
 
@@ -54,18 +54,21 @@ def publish_accuracy(scored: DataFrame, classes: DataFrame, path: str) -> None:
 
     The counts of every label after each batch are kept beside the snapshots
     and carried on, so that only the rows of these batches are read. Publishing
-    a batch again rewrites its own snapshot and no other.
+    a batch again rewrites its own snapshot and no other. Each call adds its
+    counts in one piece, however many batches it covers; the newest count.
     """
     spark, totals = scored.sparkSession, f"{path}/totals"
     span = scored.agg(F.min("batch_id").alias("first"), F.max("batch_id").alias("last")).first()
     if span["first"] is None:
         return
-    earlier = None
+    earlier, number = None, 0
     if table_exists(spark, totals):
-        before = read_batches(spark, totals, TOTALS_SCHEMA).where(F.col("batch_id") < span["first"])
-        newest = before.agg(F.max("batch_id")).first()[0]
-        earlier = before.where(F.col("batch_id") == newest) if newest is not None else None
-    write_by_batch(cumulative_label_counts(scored, classes, earlier), totals)
-    if table_exists(spark, totals):
-        counted = read_batches(spark, totals, TOTALS_SCHEMA).where(F.col("batch_id").between(span["first"], span["last"]))
+        counts = read_batches(spark, totals, TOTALS_SCHEMA, "published")
+        number = (counts.agg(F.max("published")).first()[0] or 0) + 1
+        before = counts.where(F.col("batch_id") < span["first"])
+        newest = before.agg(F.max(F.struct("batch_id", "published")).alias("at")).first()["at"]
+        earlier = before.where((F.col("batch_id") == newest["batch_id"]) & (F.col("published") == newest["published"])) if newest else None
+    overwrite_batch(cumulative_label_counts(scored, classes, earlier), totals, number, "published")
+    if table_exists(spark, f"{totals}/published={number}"):
+        counted = read_batches(spark, totals, TOTALS_SCHEMA, "published").where(F.col("published") == number)
         write_by_batch(ranked_snapshots(counted), f"{path}/snapshots")

@@ -109,3 +109,21 @@ def test_accuracy_snapshots_go_on_from_earlier_ones(spark, tmp_path):
     assert spark_rows(published_accuracy(spark, path)) == whole
     rewritten = {name for name, time in written.items() if os.stat(f"{path}/snapshots/{name}").st_mtime_ns != time}
     assert rewritten == {f"batch_id={middle}"}
+
+
+def test_many_batches_are_written_by_many_tasks_in_one_file_each(spark, tmp_path):
+    rows = spark.range(400).select("id", (F.col("id") % 40).alias("batch_id"))
+    write_by_batch(rows.repartition("batch_id"), str(tmp_path / "t"))
+    names = [name for _, _, found in os.walk(tmp_path / "t") for name in found if name.endswith(".parquet")]
+    assert len(names) == 40
+    assert len({name.split("-")[1] for name in names}) > 1
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 400
+
+
+def test_counts_beside_accuracy_snapshots_take_few_files(spark, tmp_path):
+    tables = tables_dir("sf0.01")
+    scored, classes = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("scored_flows", "traffic_classes"))
+    publish_accuracy(scored, classes, str(tmp_path))
+    batches = scored.select("batch_id").distinct().count()
+    assert files_below(tmp_path / "snapshots") == batches
+    assert files_below(tmp_path / "totals") < batches / 2
