@@ -1,10 +1,11 @@
 """Streaming jobs against their SQL statements or the matching batch jobs."""
 
+import os
 import time
 
 import pandas as pd
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import Row, Window
 from pyspark.sql import functions as F
 
 from flowlens.plans import ingest, sql_statement, reports, streams
@@ -208,3 +209,24 @@ def test_replay_lines_are_numbered_across_blocks(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
     assert blocks[0] > 5
     assert len(numbered) == len(expected) and set(numbered) == expected
+
+
+def test_replay_lanes_together_send_every_line_once(spark, tmp_path):
+    tables = tables_dir("sf0.01")
+    lines = spark.read.parquet(f"{tables}/flow_csv_lines.parquet")
+    name = lines.where("line_no = 5").orderBy("file_name").first()["file_name"]
+    some = [r["line"].rstrip("\r") for r in lines.where(F.col("file_name") == name).orderBy("line_no").limit(6).collect()]
+    lanes, sent = {}, []
+    for lane in ("a", "b"):
+        lanes[lane] = str(tmp_path / lane)
+        os.mkdir(lanes[lane])
+        for i in range(2):
+            (tmp_path / lane / f"{lane}{i}.csv").write_text("\n".join(some) + "\n")
+            sent += [(f"{lane}{i}.csv", n, line) for n, line in enumerate(some)]
+    for _ in range(2):  # started again, the lanes go on from their checkpoints
+        queries = replay.replay_lanes(spark, lanes, str(tmp_path / "out"), str(tmp_path / "ck"), {"availableNow": True})
+        for query in queries:
+            query.awaitTermination()
+    expected = replay_csv_to_messages(spark.createDataFrame(sent, "file_name string, line_no long, line string"))
+    assert spark_rows(replay.read_replayed(spark, str(tmp_path / "out"))) == spark_rows(expected)
+    assert len([name for lane in lanes for name in os.listdir(tmp_path / "out" / f"lane={lane}") if name.startswith("batch_id=")]) == 4
