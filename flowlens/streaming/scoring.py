@@ -10,13 +10,13 @@ message that earlier batches have stored isn't stored again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowlens.operators.model import FittedModel
 from flowlens.schema import INTAKE_PER_PARTITION, MESSAGE_KEY, MESSAGES_SCHEMA
-from flowlens.sources.messages import decode_valid, distinct_messages, reject_invalid, with_parsed
+from flowlens.sources.messages import decoded_columns, distinct_messages, reject_invalid, with_parsed
 from flowlens.sources.sinks import overwrite_batch, read_batches, table_exists
 from flowlens.sources.tables import stream_path
 
@@ -34,8 +34,9 @@ PREDICTION_COLUMNS = [
 ]
 
 
-# Keys of stored messages, declared because a table of rejects may have no rows, and so no schema, yet.
-STORED_KEYS_SCHEMA = "msg_partition int, msg_offset long, batch_id long"
+STORED_KEYS_SCHEMA = "msg_partition int, msg_offset long"
+SPANS = "array<struct<msg_partition: int, first: bigint, last: bigint>>"
+STATS_SCHEMA = f"rows_read long, spans {SPANS}, batch_id long"
 
 
 def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -86,25 +87,44 @@ def parse_batch(batch: DataFrame, partitions: int | None = None) -> DataFrame:
     return with_parsed(distinct_messages(spread))
 
 
-def not_yet_stored(batch: DataFrame, tables: list[str], batch_id: int, first_offset: int, last_offset: int) -> DataFrame:
-    """The messages of a batch that no earlier batch has written to any of `tables`.
+def offset_spans(batch: DataFrame) -> list[Row]:
+    """Per topic partition in the batch: how many messages it has, and the first and last offset."""
+    spans = batch.groupBy("msg_partition").agg(F.count(F.lit(1)).alias("rows"), F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last"))
+    return spans.coalesce(1).collect()
 
-    Only keys within the batch's range of offsets are read. What this batch
-    wrote before a crash doesn't count, so a replay writes the same rows.
+
+def overlapping(spans: list[Row], earlier: dict[int, list[Row] | None], batch_id: int) -> list[int]:
+    """The batches before `batch_id` that may hold messages of `spans`; one whose spans are unknown may."""
+
+    def meets(others: list[Row] | None) -> bool:
+        return others is None or any(
+            a["msg_partition"] == b["msg_partition"] and a["first"] <= b["last"] and b["first"] <= a["last"] for a in spans for b in others
+        )
+
+    return [number for number, others in earlier.items() if number < batch_id and meets(others)]
+
+
+def not_yet_stored(batch: DataFrame, tables: list[str], batches: list[int]) -> DataFrame:
+    """The messages of a batch that none of the given earlier `batches` has written to any of `tables`.
+
+    Only the folders of these batches are opened, so that a batch takes no
+    longer the more there were before it.
     """
+    spark = batch.sparkSession
     for path in tables:
-        if table_exists(batch.sparkSession, path):
-            earlier = read_batches(batch.sparkSession, path, STORED_KEYS_SCHEMA).where(
-                (F.col("batch_id") < batch_id) & F.col("msg_offset").between(first_offset, last_offset)
-            )
-            batch = batch.join(earlier.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
+        if folders := [f for f in (f"{path}/batch_id={number}" for number in batches) if table_exists(spark, f)]:
+            batch = batch.join(spark.read.schema(STORED_KEYS_SCHEMA).parquet(*folders), MESSAGE_KEY, "left_anti")
     return batch
 
 
-def score_batch(parsed: DataFrame, model: FittedModel) -> tuple[DataFrame, DataFrame]:
-    """Split a parsed batch into scored rows and rejected messages."""
-    scored = model.score(decode_valid(parsed)).select(*PREDICTION_COLUMNS)
-    return scored, reject_invalid(parsed)
+def decoded_batch(parsed: DataFrame) -> DataFrame:
+    """The typed fields of each message of a parsed batch, and its raw value only where it is invalid."""
+    return parsed.select("msg_partition", "msg_offset", "arrival_time", "_valid", F.when(~F.col("_valid"), F.col("value")).alias("value"), *decoded_columns())
+
+
+def score_batch(decoded: DataFrame, model: FittedModel) -> tuple[DataFrame, DataFrame]:
+    """Split a decoded batch into scored rows and rejected messages."""
+    return model.score(decoded.where("_valid")).select(*PREDICTION_COLUMNS), reject_invalid(decoded)
 
 
 def start_scoring(
@@ -119,25 +139,31 @@ def start_scoring(
     """Start the scoring query over a message stream.
 
     Per micro-batch it writes scored rows, rejected messages and one
-    (rows_read) statistics row, each under the batch's own partition.
+    statistics row (rows read, and their offsets per topic partition), each
+    under the batch's own partition.
     """
     model = FittedModel.load(model_path)
+    spark = messages.sparkSession
+    known = read_batches(spark, stats_path, STATS_SCHEMA).collect() if table_exists(spark, stats_path) else []
+    stored = {row["batch_id"]: row["spans"] for row in known}
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        read = batch.agg(F.count(F.lit(1)).alias("rows"), F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last")).first()
-        if read["rows"] == 0:
+        spans = offset_spans(batch)
+        if not spans:
             return
-        new = not_yet_stored(batch, [predictions_path, rejects_path], batch_id, read["first"], read["last"])
-        # Parsed once and kept for both outputs; a lost block is recomputed from the batch's offsets.
-        parsed = parse_batch(new).persist()
+        new = not_yet_stored(batch, [predictions_path, rejects_path], overlapping(spans, stored, batch_id))
+        # Decoded once and kept for both outputs; a lost block is recomputed from the batch's offsets.
+        decoded = decoded_batch(parse_batch(new)).persist()
         try:
-            scored, rejected = score_batch(parsed, model)
+            scored, rejected = score_batch(decoded, model)
             overwrite_batch(scored, predictions_path, batch_id)
             overwrite_batch(rejected, rejects_path, batch_id)
-            stats = batch.sparkSession.createDataFrame([(int(read["rows"]),)], "rows_read long")
+            places = F.array(*[F.struct(*[F.lit(span[c]).alias(c) for c in ("msg_partition", "first", "last")]) for span in spans])
+            stats = batch.sparkSession.range(1, numPartitions=1).select(F.lit(sum(span["rows"] for span in spans)).cast("long").alias("rows_read"), places.cast(SPANS).alias("spans"))
             overwrite_batch(stats, stats_path, batch_id)
+            stored[batch_id] = spans
         finally:
-            parsed.unpersist()
+            decoded.unpersist()
 
     return (
         messages.writeStream.foreachBatch(process)

@@ -230,3 +230,10 @@ def test_replay_lanes_together_send_every_line_once(spark, tmp_path):
     expected = replay_csv_to_messages(spark.createDataFrame(sent, "file_name string, line_no long, line string"))
     assert spark_rows(replay.read_replayed(spark, str(tmp_path / "out"))) == spark_rows(expected)
     assert len([name for lane in lanes for name in os.listdir(tmp_path / "out" / f"lane={lane}") if name.startswith("batch_id=")]) == 4
+
+
+def test_only_batches_with_the_same_offsets_are_looked_up():
+    span = lambda partition, first, last: Row(msg_partition=partition, first=first, last=last)
+    earlier = {0: [span(0, 0, 99)], 1: [span(0, 100, 199), span(1, 0, 9)], 2: [span(1, 10, 99)], 3: None, 4: [span(0, 0, 500)]}
+    assert scoring.overlapping([span(0, 150, 160)], earlier, 4) == [1, 3]
+    assert scoring.overlapping([span(1, 5, 10)], earlier, 4) == [1, 2, 3]
