@@ -151,11 +151,12 @@ def start_scoring(
         spans = offset_spans(batch)
         if not spans:
             return
-        new = not_yet_stored(batch, [predictions_path, rejects_path], overlapping(spans, stored, batch_id))
-        # Decoded once and kept for both outputs; a lost block is recomputed from the batch's offsets.
-        decoded = decoded_batch(parse_batch(new)).persist()
+        # Decoded once and kept for both outputs; a lost block is recomputed from the batch's offsets. Stored messages
+        # are left out afterwards: Spark computes what it keeps anew when a table that it was read from is written.
+        decoded = decoded_batch(parse_batch(batch)).persist()
         try:
-            scored, rejected = score_batch(decoded, model)
+            new = not_yet_stored(decoded, [predictions_path, rejects_path], overlapping(spans, stored, batch_id))
+            scored, rejected = score_batch(new, model)
             overwrite_batch(scored, predictions_path, batch_id)
             overwrite_batch(rejected, rejects_path, batch_id)
             places = F.array(*[F.struct(*[F.lit(span[c]).alias(c) for c in ("msg_partition", "first", "last")]) for span in spans])

@@ -237,3 +237,24 @@ def test_only_batches_with_the_same_offsets_are_looked_up():
     earlier = {0: [span(0, 0, 99)], 1: [span(0, 100, 199), span(1, 0, 9)], 2: [span(1, 10, 99)], 3: None, 4: [span(0, 0, 500)]}
     assert scoring.overlapping([span(0, 150, 160)], earlier, 4) == [1, 3]
     assert scoring.overlapping([span(1, 5, 10)], earlier, 4) == [1, 2, 3]
+
+
+def test_messages_are_decoded_once_where_batches_overlap(spark, tmp_path, monkeypatch):
+    tables = tables_dir("sf0.01")
+    log = str(tmp_path / "log")
+    messages = spark.read.parquet(f"{tables}/flow_messages.parquet").where("msg_partition = 0").dropDuplicates(["msg_offset"])
+    offsets = sorted(r["msg_offset"] for r in messages.select("msg_offset").collect())
+    for first, last in ((0, 199), (190, 389)):
+        messages.where(F.col("msg_offset").between(offsets[first], offsets[last])).coalesce(1).write.mode("append").parquet(log)
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        seen.add(1)
+        return value
+
+    plain, count = scoring.decoded_batch, F.udf(counted, "string").asNondeterministic()
+    monkeypatch.setattr(scoring, "decoded_batch", lambda parsed: plain(parsed).withColumn("value", count("value")))
+    paths = streams.score_stream_into(spark, tables, log, str(tmp_path / "out"), max_files_per_trigger=1)
+    assert seen.value == 400
+    held = scoring.read_predictions(spark, paths["predictions"]).count() + read_batches(spark, paths["rejects"], "msg_offset long, batch_id long").count()
+    assert held == 390
