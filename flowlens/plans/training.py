@@ -83,8 +83,14 @@ def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    flows = mdl.labelled_rows(_labelled(spark, tables_dir))
-    return flows.where(mdl.is_test())
+    """Held-out flows, dealt evenly to every core.
+
+    A forest takes far longer to classify a row than Spark to read it, and a
+    file with few row groups would otherwise be classified by as few tasks.
+    """
+    flows = _labelled(spark, tables_dir)
+    partitions = max(spark.sparkContext.defaultParallelism, flows.rdd.getNumPartitions())
+    return mdl.labelled_rows(flows.where(mdl.is_test()).repartition(partitions))
 
 
 def fitted_model(spark: SparkSession, tables_dir: str) -> mdl.FittedModel:

@@ -67,3 +67,12 @@ def test_holdout_reports_agree(spark):
     assert recall["total"].sum() == acc["test_rows"]
     assert recall["correct"].sum() == acc["correct"]
     assert (recall["correct"] <= recall["total"]).all()
+
+
+def test_held_out_flows_of_one_file_are_classified_by_all_cores(spark, tmp_path):
+    values = [(i, *[float(i % 2 + n) for n in range(21)], "Benign" if i % 2 else "Flood") for i in range(60)]
+    flows = spark.createDataFrame(values, ", ".join(["flow_uid long", *[f"{c} double" for c in mdl.FEATURE_COLUMNS], "label string"]))
+    flows.coalesce(1).write.parquet(f"{tmp_path}/labelled_flows.parquet")
+    trip = training.model_round_trip(spark, str(tmp_path))
+    assert trip.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism > 1
+    assert sorted(r["flow_uid"] for r in trip.collect()) == sorted(r["flow_uid"] for r in flows.where(mdl.is_test()).collect())
