@@ -58,9 +58,14 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents as token ids, with the text that these decode to."""
+    """All documents as token ids, with the text that these decode to.
+
+    The ids are stored before they are decoded, so that a task has one Python
+    worker with its vocabulary at a time, not two.
+    """
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks).drop("text"), ranks)
+    encoded = stored(byte_bpe.encode(docs, ranks).drop("text"), "token-ids")
+    decoded = byte_bpe.decode(encoded, ranks)
     return decoded.withColumn("text", F.col("decoded").cast("string")).withColumn("n_tokens", F.size("token_ids").cast("long")).drop("decoded")
 
 

@@ -226,3 +226,10 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     assert {i for i, _ in texts} == {1, 2, 3, 4, 5, None} | {i for i, _, _ in labelled}
     assert [t for i, t in texts if i == 2] == [rows[3][1]]
     assert "hunter2" not in next(t for i, t in texts if i == 5)
+
+
+def test_tokens_are_decoded_apart_from_encoding(spark):
+    docs = spark.createDataFrame([(1, "Plain words,  spaces\tand ünï 漢字"), (2, "")], "doc_id long, text string")
+    tokens = corpus_pipeline.tokenize(spark, docs, "")
+    assert tokens._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert sorted(tokens.select("doc_id", "text").collect()) == sorted(docs.collect())
