@@ -4,10 +4,11 @@ import random
 import re
 from collections import defaultdict
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from flowlens.llm import chat_format, jaccard_join, jobs, phrase_index, url_filter
+from flowlens.llm import batches, chat_format, jaccard_join, jobs, phrase_index, url_filter
 from flowlens.operators.components import connected_components
 
 WORDS = [f"w{i}" for i in range(300)]
@@ -233,3 +234,17 @@ def test_tokens_are_decoded_apart_from_encoding(spark):
     tokens = corpus_pipeline.tokenize(spark, docs, "")
     assert tokens._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
     assert sorted(tokens.select("doc_id", "text").collect()) == sorted(docs.collect())
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    texts = spark.range(2000, numPartitions=1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+    lengths = batches.with_columns(texts, "n long", lambda: lambda values: [[len(v) for v in values]], "text")
+    assert lengths.agg(F.sum("n")).first()[0] == 2000 * 10_000
+
+    def measure(parts):
+        for part in parts:
+            yield pa.RecordBatch.from_arrays([pa.array([part.num_rows]), pa.array([part.nbytes])], names=["n", "size"])
+
+    sizes = texts.mapInArrow(measure, "n long, size long").collect()
+    assert sum(s["n"] for s in sizes) == 2000
+    assert max(s["size"] for s in sizes) < 5_000_000
